@@ -19,10 +19,12 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 def rank_within(df: DataFrame, order_by: list[Column | str], group_by: list[str] | None = None,
                 num_partitions: int | None = None,
-                rank_col: str = "rank") -> tuple[DataFrame, DataFrame]:
+                rank_col: str = "rank",
+                size_col: str = "group_size") -> tuple[DataFrame, DataFrame]:
     """0-based rank of each row within its group, ordered by ``order_by``.
 
-    Returns (rows with ``rank_col`` added, one row per group with its size ``n``).
+    Returns (rows with ``rank_col`` and the group's row count ``size_col``
+    added, one row per group with its size ``n``).
     Ranks are dense and exact when ``order_by`` is a total order; rows that tie
     get consecutive ranks in an unspecified order. ``group_by`` should have few
     distinct values (classes, column names): the offset table is one row per
@@ -42,10 +44,13 @@ def rank_within(df: DataFrame, order_by: list[Column | str], group_by: list[str]
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_start"))
     before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    whole = Window.partitionBy(*group_by)
+    offsets = (counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+               .withColumn("_gsize", F.sum("_cnt").over(whole)))
     sizes = counts.groupBy(*group_by).agg(F.sum("_cnt").alias("n"))
     o = offsets.select(F.col("_part").alias("_opart"),
-                       *[F.col(g).alias(f"_o_{g}") for g in group_by], "_before", "_start")
+                       *[F.col(g).alias(f"_o_{g}") for g in group_by], "_before", "_start",
+                       F.col("_gsize").alias(size_col))
     cond = indexed["_part"] == o["_opart"]
     for g in group_by:
         cond = cond & indexed[g].eqNullSafe(o[f"_o_{g}"])

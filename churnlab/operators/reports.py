@@ -12,13 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import nan_to_null, ratio
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting that it has at most ``max_rows``
-    rows; otherwise leave the join strategy to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from churnlab.functions.joins import checked_broadcast
 
 
 def _label_counts(churn: Column) -> list[Column]:

@@ -13,3 +13,5 @@ CATEGORICAL = ["gender", "num_products", "has_card", "is_active"]
 MODEL_FEATURES = ["gender_code"] + NUMERIC_FEATURES
 LABEL = "churn"
 KEY = "customer_id"
+# Gender values after trimming and lower-casing; one indicator column each.
+GENDERS = ["female", "male", "other"]
