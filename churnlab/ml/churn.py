@@ -129,7 +129,7 @@ def grid_candidates() -> list[tuple[int, int | None, int]]:
 
 def cross_validate(train: DataFrame, candidates: list[tuple[int, int | None, int]],
                    fold_col: str = "fold", num_folds: int = 3,
-                   parallelism: int = 3) -> tuple[dict[int, float], PipelineModel]:
+                   parallelism: int = 9) -> tuple[dict[int, float], PipelineModel]:
     """Mean held-out accuracy per candidate over the given folds, and the best
     candidate's pipeline refitted on all rows. Candidates equal after mapping
     unlimited depth to 30 are fitted once and share their score; ties go to

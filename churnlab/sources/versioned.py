@@ -22,23 +22,28 @@ class VersionedTable:
         jpath = jvm.org.apache.hadoop.fs.Path(self.path)
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
-    def versions(self) -> list[int]:
+    def _numbered(self, prefix: str, committed: bool = True) -> list[int]:
+        """Numbers n of the ``<prefix>n`` sub-folders (only committed ones by default)."""
         fs, jpath = self._fs()
         if not fs.exists(jpath):
             return []
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         out = []
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    try:
-                        out.append(int(name[2:]))
-                    except ValueError:
-                        continue
+            if not (status.isDirectory() and name.startswith(prefix)):
+                continue
+            if committed and not fs.exists(hpath(status.getPath(), "_SUCCESS")):
+                continue
+            try:
+                out.append(int(name[len(prefix):]))
+            except ValueError:
+                continue
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        return self._numbered("v=")
+
     def latest(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
@@ -56,3 +61,14 @@ class VersionedTable:
             version = 0 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         return version
+
+
+def committed_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
+    """Numbers of the ``<path>/<prefix><n>`` folders that hold a ``_SUCCESS`` marker."""
+    return VersionedTable(spark, path)._numbered(prefix)
+
+
+def any_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
+    """Numbers of all ``<path>/<prefix><n>`` folders, committed or not."""
+    return VersionedTable(spark, path)._numbered(prefix, committed=False)
+
