@@ -16,6 +16,47 @@ from churnlab.sources.tables import extract_lines
 from churnlab.sources.versioned import any_batches, committed_batches
 
 
+def _cell_sql(x: str) -> str:
+    v = (f"(CASE WHEN length({x}) >= 2 AND starts_with({x}, '\"') AND ends_with({x}, '\"') "
+         f"THEN replace(substring({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END)")
+    tokens = ", ".join("'" + t + "'" for t in E.MISSING_TOKENS)
+    return f"(CASE WHEN {v} = '' OR {v} IN ({tokens}) THEN NULL ELSE {v} END)"
+
+
+# Lines split into fields and classified against their file's header.
+_CLASSIFIED = f"""
+WITH l AS (SELECT file_name, line_no, line, regexp_extract_all(line, '{E.FIELD}', 1) AS f FROM extract_lines),
+h AS (SELECT file_name, f AS hf FROM l WHERE line_no = 1),
+c AS (SELECT l.file_name, l.line_no, l.f, list_transform(h.hf, lambda x: {_cell_sql('x')}) AS names,
+             CASE WHEN l.line_no = 1 THEN 'header' WHEN regexp_full_match(l.line, '\\s*') THEN 'blank'
+                  WHEN h.hf IS NULL OR len(l.f) <> len(h.hf) THEN 'wrong_width' ELSE 'valid' END AS status
+      FROM l LEFT JOIN h USING (file_name))"""
+
+EXTRACT_QUALITY_REPORT_SQL = _CLASSIFIED + f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE status = 'valid') AS accepted,
+       count(*) FILTER (WHERE status = 'blank') AS blank,
+       count(*) FILTER (WHERE status = 'wrong_width') AS wrong_width,
+       CAST(coalesce(sum(CASE WHEN status = 'valid' THEN len(list_filter(f, lambda x: {_cell_sql('x')} IS NULL)) END), 0) AS BIGINT) AS missing_cells
+FROM c GROUP BY file_name"""
+
+# The export columns and the types their values imply.
+_EXPORT_TYPES = [("cust_no", "BIGINT"), ("last_name", "VARCHAR"), ("sex", "VARCHAR"), ("age", "BIGINT"),
+                 ("score", "BIGINT"), ("country", "VARCHAR"), ("tenure", "BIGINT"), ("balance", "DOUBLE"),
+                 ("products", "BIGINT"), ("card", "BIGINT"), ("active", "BIGINT"), ("salary", "DOUBLE"),
+                 ("exited", "BIGINT"), ("opened", "VARCHAR"), ("vip", "BOOLEAN"), ("segment", "VARCHAR")]
+
+
+def _typed_sql(name: str, t: str) -> str:
+    v = _cell_sql(f"f[list_position(names, '{name}')]")
+    if t == "BOOLEAN":
+        return f"({v} = 'True') AS {name}"
+    return f"CAST({v} AS {t}) AS {name}"
+
+
+EXTRACT_CSV_INGEST_SQL = _CLASSIFIED + "\nSELECT file_name, line_no, " + ", ".join(
+    _typed_sql(n, t) for n, t in _EXPORT_TYPES) + " FROM c WHERE status = 'valid'"
+
+
 def ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Ingest the files of ``lines`` not ingested before into ``out_dir``.
 

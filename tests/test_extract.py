@@ -68,3 +68,10 @@ def test_rerun_ingests_no_file_twice(spark):
     table = X.ingest(spark, both, out)
     assert table.count() == 5
     assert dict(table.groupBy("file_name").count().collect()) == {"a.csv": 3, "b.csv": 2}
+
+
+def test_ingest_and_report_match_sql(spark, small_dir, odd_dir):
+    from tests.oracle import assert_same
+    for d in (small_dir, odd_dir):
+        assert_same(X.extract_csv_ingest(spark, d), duckdb_result(d, X.EXTRACT_CSV_INGEST_SQL))
+        assert_same(X.extract_quality_report(spark, d), duckdb_result(d, X.EXTRACT_QUALITY_REPORT_SQL))
