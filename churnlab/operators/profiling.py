@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import (col_of, long_form, missing, numeric_value,
@@ -173,8 +173,11 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows per value of each column, null included, with the share of all rows."""
     vals = long_form(df, [], {c: col_of(c).cast("string") for c in cols})
     counts = vals.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("column"))
-    return counts.withColumn("share", F.col("n") / total)
+    # Totals per column come from their own aggregate (one row per column),
+    # so a column with many distinct values never meets a single window task.
+    totals = counts.groupBy("column").agg(F.sum("n").alias("_total"))
+    return (counts.join(F.broadcast(totals), "column")
+            .select("column", "value", "n", (F.col("n") / F.col("_total")).alias("share")))
 
 
 def _min_max(df: DataFrame, cols: list[str]) -> dict[str, tuple]:
@@ -223,7 +226,9 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Counts per (row, col) pair that occurs, with the share within the row value;
     null is a value of its own on both sides."""
     counts = df.groupBy(col_of(row), col_of(col)).agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(col_of(row))))
+    totals = counts.groupBy(col_of(row)).agg(F.sum("n").alias("_total"))
+    out = _join_on(counts, totals, [row])
+    return out.select(col_of(row), col_of(col), "n", (F.col("n") / F.col("_total")).alias("share"))
 
 
 def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
