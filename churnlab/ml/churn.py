@@ -35,6 +35,8 @@ NUMERIC = ["age", "credit_score", "tenure_years", "balance", "num_products", "ha
            "is_active", "salary"]
 FEATURES = ["gender_code"] + NUMERIC
 LABEL = "churn"
+# Snapshot columns the pipeline reads.
+INPUT = ["gender", *NUMERIC, LABEL]
 KEY = "customer_id"
 # Depth used for "unlimited": MLlib grows trees at most 30 levels deep.
 MAX_DEPTH = 30

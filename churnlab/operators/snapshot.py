@@ -38,12 +38,20 @@ def latest_rows(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFr
 def tidy_snapshot(df: DataFrame) -> DataFrame:
     """Normalise the values a snapshot promises: gender trimmed and lower-cased,
     NaN balance as null. Both steps are idempotent."""
-    return df.withColumns({"gender": trim_lower(F.col("gender")),
-                           "balance": nan_to_null(F.col("balance"))})
+    fixes = {"gender": trim_lower(F.col("gender")), "balance": nan_to_null(F.col("balance"))}
+    return df.withColumns({c: e for c, e in fixes.items() if c in df.columns})
 
 
-def current_snapshot(records: DataFrame) -> DataFrame:
-    """One row per customer from its latest month and latest delivery."""
+def current_snapshot(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per customer from its latest month and latest delivery.
+
+    With ``columns``, only those value columns are carried (besides the key and
+    the ordering columns), so the scan reads just them; the chosen row is the
+    same, because rows tying on the ordering columns are copies.
+    """
+    if columns is not None:
+        keep = [KEY, *ORDER, *[c for c in columns if c not in (KEY, *ORDER)]]
+        records = records.select(*keep)
     return tidy_snapshot(latest_rows(records, [KEY], ORDER))
 
 

@@ -119,11 +119,14 @@ def remove_stop_words(tokens: Column, lang: Column) -> Column:
 def tfidf(docs: DataFrame, key: str, tokens: str) -> DataFrame:
     """tf, df, idf = ln((N + 1) / (df + 1)) and tf * idf for every document and
     distinct term; N counts documents with a non-null token list."""
-    present = docs.where(F.col(tokens).isNotNull())
-    n_docs = present.count()
-    terms = present.select(key, F.explode(tokens).alias("term"))
+    n_docs = docs.where(F.col(tokens).isNotNull()).count()
+    # explode drops null and empty lists, so no separate filter (which would
+    # evaluate the token expression a second time) is needed.
+    terms = docs.select(key, F.explode(tokens).alias("term"))
     tf = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # Reading tf's own column keeps both branches on the same plan, so the
+    # term counts are computed once and their exchange is reused.
+    df = tf.groupBy("term").agg(F.count("tf").alias("df"))
     joined = tf.join(checked_broadcast(df, 2_000_000), "term")
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
     return joined.select(key, "term", "tf", "df", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf"))

@@ -18,6 +18,8 @@ from churnlab.plans.snapshot import CURRENT_SNAPSHOT_SQL, snapshot
 
 _SNAP = f"WITH snap AS ({CURRENT_SNAPSHOT_SQL})"
 _OUTLIER_COLS = ["age", "credit_score", "balance", "salary"]
+# Snapshot columns the model table is built from.
+_MODEL_INPUT = ["gender", *NUMERIC_FEATURES, LABEL]
 SPLIT_SEED = 42
 FOLD_SEED = 43
 
@@ -153,60 +155,60 @@ UNION ALL SELECT 'weighted', sum(precision * support) / (SELECT n FROM tot), sum
 
 def label_encode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender beside its code in sorted order of the distinct values; null gets k."""
-    snap = snapshot(spark, data_dir)
+    snap = snapshot(spark, data_dir, ["gender"])
     return X.label_encode(snap, "gender", "gender_code").select(KEY, "gender", "gender_code")
 
 
 def churn_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled current customers, gender replaced in place by its code, the
     label beside the features."""
-    snap = snapshot(spark, data_dir)
+    snap = snapshot(spark, data_dir, _MODEL_INPUT)
     coded = X.label_encode(snap, "gender", "gender_code", replace=True)
     return coded.where(F.col(LABEL).isNotNull()).select(KEY, *MODEL_FEATURES, LABEL)
 
 
 def one_hot_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """One indicator per gender value and one for missing gender."""
-    out = X.one_hot(snapshot(spark, data_dir), "gender", GENDERS)
+    out = X.one_hot(snapshot(spark, data_dir, ["gender"]), "gender", GENDERS)
     return out.select(KEY, *[f"gender_{g}" for g in GENDERS], "gender_missing")
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features as double with missing values replaced by the column mean."""
-    out = X.impute_mean(snapshot(spark, data_dir), NUMERIC_FEATURES)
+    out = X.impute_mean(snapshot(spark, data_dir, _MODEL_INPUT), NUMERIC_FEATURES)
     return out.select(KEY, "gender", *NUMERIC_FEATURES, LABEL)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous features as double with missing values replaced by the exact median."""
-    return X.impute_median(snapshot(spark, data_dir), CONTINUOUS).select(KEY, *CONTINUOUS)
+    return X.impute_median(snapshot(spark, data_dir, CONTINUOUS), CONTINUOUS).select(KEY, *CONTINUOUS)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical features with missing values replaced by the most frequent value."""
-    return X.impute_mode(snapshot(spark, data_dir), CATEGORICAL).select(KEY, *CATEGORICAL)
+    return X.impute_mode(snapshot(spark, data_dir, CATEGORICAL), CATEGORICAL).select(KEY, *CATEGORICAL)
 
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and features with a value outside the 1.5 IQR fences."""
-    snap = snapshot(spark, data_dir)
+    snap = snapshot(spark, data_dir, _OUTLIER_COLS).checkpoint()
     return X.outlier_rows(snap, KEY, X.iqr_fences(snap, _OUTLIER_COLS))
 
 
 def outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous features clipped to their 1.5 IQR fences."""
-    snap = snapshot(spark, data_dir)
+    snap = snapshot(spark, data_dir, _OUTLIER_COLS).checkpoint()
     return X.clip(snap, X.iqr_fences(snap, _OUTLIER_COLS)).select(KEY, *_OUTLIER_COLS)
 
 
 def transform_skewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed log of the continuous features whose |skewness| exceeds 0.75."""
-    return X.transform_skewed(snapshot(spark, data_dir), CONTINUOUS).select(KEY, *CONTINUOUS)
+    return X.transform_skewed(snapshot(spark, data_dir, CONTINUOUS), CONTINUOUS).select(KEY, *CONTINUOUS)
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current customers, gender coded and numeric features mean-imputed."""
-    snap = snapshot(spark, data_dir)
+    snap = snapshot(spark, data_dir, _MODEL_INPUT)
     coded = X.label_encode(snap, "gender", "gender_code", replace=True)
     filled = X.impute_mean(coded, NUMERIC_FEATURES)
     return filled.withColumn("gender_code", F.col("gender_code").cast("double"))
@@ -265,7 +267,7 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance-to-salary ratio, zero-balance flag and products per year of tenure."""
-    out = X.add_ratio_features(snapshot(spark, data_dir))
+    out = X.add_ratio_features(snapshot(spark, data_dir, ["balance", "salary", "num_products", "tenure_years"]))
     return out.select(KEY, "balance_to_salary", "zero_balance", "products_per_year")
 
 
@@ -309,18 +311,18 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def welch_t_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-test of each continuous feature between churned and retained customers."""
-    return S.welch_t(snapshot(spark, data_dir), CONTINUOUS, LABEL)
+    return S.welch_t(snapshot(spark, data_dir, CONTINUOUS + [LABEL]), CONTINUOUS, LABEL)
 
 
 def chi_square_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of independence of each categorical feature and churn."""
-    return S.chi_square(snapshot(spark, data_dir), CATEGORICAL, LABEL)
+    return S.chi_square(snapshot(spark, data_dir, CATEGORICAL + [LABEL]), CATEGORICAL, LABEL)
 
 
 def anova_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way ANOVA of each continuous feature across the number of products held."""
-    return S.anova(snapshot(spark, data_dir), ["age", "credit_score", "balance", "salary"],
-                   "num_products")
+    cols = ["age", "credit_score", "balance", "salary"]
+    return S.anova(snapshot(spark, data_dir, cols + ["num_products"]), cols, "num_products")
 
 
 def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:

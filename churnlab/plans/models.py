@@ -31,7 +31,7 @@ SEARCH_SEED = 42
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled current customers with split = 'train' or 'test', materialised
     once in the checkpoint folder so both sides read the same rows."""
-    rows = C.labelled(snapshot(spark, data_dir))
+    rows = C.labelled(snapshot(spark, data_dir, C.INPUT))
     return train_test_split(rows, C.KEY, TEST_SHARE, SPLIT_SEED).checkpoint()
 
 
@@ -127,7 +127,7 @@ def churn_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current customer who has not left (churn 0 or unknown) with
     the saved pipeline, and write the scores."""
     model = churn_forest(spark, data_dir)
-    snap = snapshot(spark, data_dir)
+    snap = snapshot(spark, data_dir, C.INPUT)
     active = snap.where(F.col(C.LABEL).isNull() | (F.col(C.LABEL) == 0))
     out = C.scores(model, active, [C.KEY])
     path = output_path(spark, data_dir, "churn_batch_scoring", "scores")

@@ -206,19 +206,20 @@ def describe_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's distribution for churned, retained and unlabelled customers."""
-    d = P.describe(snapshot(spark, data_dir), NUMERIC_FEATURES, by=["churn"],
+    d = P.describe(snapshot(spark, data_dir, NUMERIC_FEATURES + ["churn"]), NUMERIC_FEATURES, by=["churn"],
                    quantiles={"median": 0.5})
     return d.select("churn", "column", "rows", "count", "mean", "std", "min", "median", "max")
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, unique, top and freq of the text columns of the snapshot."""
-    return P.describe_categorical(snapshot(spark, data_dir), ["source", "surname", "gender"])
+    cols = ["source", "surname", "gender"]
+    return P.describe_categorical(snapshot(spark, data_dir, cols), cols)
 
 
 def null_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which snapshot fields are missing, per customer."""
-    return P.null_mask(snapshot(spark, data_dir), "customer_id", _MASKED)
+    return P.null_mask(snapshot(spark, data_dir, _MASKED), "customer_id", _MASKED)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +229,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each numeric column of the snapshot, skipping missing values."""
-    return P.column_means(snapshot(spark, data_dir), PROFILED)
+    return P.column_means(snapshot(spark, data_dir, PROFILED), PROFILED)
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,31 +256,31 @@ def unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency and share of each value of the categorical snapshot columns."""
-    return P.value_counts(snapshot(spark, data_dir), _VALUE_COLS)
+    return P.value_counts(snapshot(spark, data_dir, _VALUE_COLS), _VALUE_COLS)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin equal-width histograms of the continuous snapshot features."""
-    return P.histogram(snapshot(spark, data_dir), CONTINUOUS, 10)
+    return P.histogram(snapshot(spark, data_dir, CONTINUOUS), CONTINUOUS, 10)
 
 
 def crosstab_gender_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by gender and churn, with the churn share within each gender."""
-    return P.crosstab(snapshot(spark, data_dir), "gender", "churn")
+    return P.crosstab(snapshot(spark, data_dir, ["gender", "churn"]), "gender", "churn")
 
 
 def correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise Pearson correlations of the numeric snapshot columns."""
-    return P.correlations(snapshot(spark, data_dir), PROFILED)
+    return P.correlations(snapshot(spark, data_dir, PROFILED), PROFILED)
 
 
 def pair_grid_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 x 20 joint counts of every pair of continuous features, per churn class."""
-    snap = snapshot(spark, data_dir).where(F.col("churn").isNotNull())
+    snap = snapshot(spark, data_dir, CONTINUOUS + ["churn"]).where(F.col("churn").isNotNull())
     return P.pair_grid(snap, CONTINUOUS, "churn", 20)
 
 
 def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of each continuous feature per churn class on 200 points."""
-    return P.class_density(snapshot(spark, data_dir), CONTINUOUS, "churn", 200)
+    return P.class_density(snapshot(spark, data_dir, CONTINUOUS + ["churn"]), CONTINUOUS, "churn", 200)
 

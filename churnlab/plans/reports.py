@@ -74,12 +74,13 @@ GROUP BY text HAVING count(*) >= 2"""
 
 def churn_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate of current customers per home branch, with branch details."""
-    return R.churn_rate_by_branch(snapshot(spark, data_dir), branches(spark, data_dir))
+    return R.churn_rate_by_branch(snapshot(spark, data_dir, ["branch_id", "churn"]), branches(spark, data_dir))
 
 
 def churn_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and mean balance of current customers per branch country."""
-    return R.churn_rate_by_country(snapshot(spark, data_dir), branches(spark, data_dir))
+    return R.churn_rate_by_country(snapshot(spark, data_dir, ["branch_id", "churn", "balance"]),
+                                   branches(spark, data_dir))
 
 
 def monthly_exits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def approx_customers_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notes_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact volume of current customers by churn status."""
-    return R.notes_by_label(snapshot(spark, data_dir), contact_notes(spark, data_dir))
+    return R.notes_by_label(snapshot(spark, data_dir, ["churn"]), contact_notes(spark, data_dir))
 
 
 def duplicate_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,10 @@ WHERE rn = 1
 CUSTOMER_SNAPSHOT_UPSERT_SQL = CURRENT_SNAPSHOT_SQL
 
 
-def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current snapshot computed from every delivered record (lazy)."""
-    return current_snapshot(customer_records(spark, data_dir))
+def snapshot(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The current snapshot computed from every delivered record (lazy); with
+    ``columns``, only customer_id, as_of, loaded_at and those columns."""
+    return current_snapshot(customer_records(spark, data_dir), columns)
 
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> VersionedTable:
