@@ -54,7 +54,7 @@ def forest(num_trees: int = 100, max_depth: int | None = None, seed: int = 42,
         featuresCol="features", labelCol=LABEL, numTrees=num_trees,
         maxDepth=MAX_DEPTH if max_depth is None else max_depth,
         featureSubsetStrategy=sqrt_features(len(FEATURES)), impurity="gini",
-        bootstrap=True, seed=seed, maxBins=64, cacheNodeIds=True, maxMemoryInMB=512,
+        bootstrap=True, seed=seed, maxBins=32, cacheNodeIds=True, maxMemoryInMB=512,
         checkpointInterval=10)
     if weight_col:
         rf.setWeightCol(weight_col)

@@ -88,6 +88,9 @@ def expand_contractions(text: Column) -> Column:
 URL_RUN = r"(^|\s)(https?://|www\.)\S*"
 DIGIT_RUN = r"\S*\p{Nd}\S*"
 NOT_WORD_CHAR = r"[^\p{L}\p{M}\s]"
+# DIGIT_RUN for the JVM: the same matches, but tried only where a run starts
+# and without backtracking, so long runs cost linear time.
+_DIGIT_RUN_JVM = r"(?<!\S)[^\s\p{Nd}]*+\p{Nd}\S*"
 
 
 def clean(text: Column) -> Column:
@@ -95,7 +98,7 @@ def clean(text: Column) -> Column:
     single spaces, trimmed. Idempotent; null stays null."""
     out = F.lower(text)
     out = F.regexp_replace(out, URL_RUN, "$1")
-    out = F.regexp_replace(out, DIGIT_RUN, "")
+    out = F.regexp_replace(out, _DIGIT_RUN_JVM, "")
     out = F.regexp_replace(out, NOT_WORD_CHAR, "")
     out = F.regexp_replace(out, r"\s+", " ")
     return F.trim(out)
@@ -109,16 +112,21 @@ def tokenize(cleaned: Column) -> Column:
 def remove_stop_words(tokens: Column, lang: Column) -> Column:
     """Drop tokens on the stop-word list of the row's language; other tokens
     keep their order and repeats."""
-    lists = F.lit(None).cast("array<string>")
-    for code in reversed(LANGUAGES):
-        lists = F.when(lang == code, F.array(*[F.lit(w) for w in stop_words(code)])).otherwise(lists)
-    stops = F.coalesce(lists, F.array().cast("array<string>"))
-    return F.filter(tokens, lambda t: ~F.array_contains(stops, t))
+    def keep(t: Column) -> Column:
+        # isin over many literals is planned as a hash-set lookup.
+        stop = F.lit(False)
+        for code in reversed(LANGUAGES):
+            stop = F.when(lang == code, t.isin(stop_words(code))).otherwise(stop)
+        return ~stop
+    return F.filter(tokens, keep)
 
 
 def tfidf(docs: DataFrame, key: str, tokens: str) -> DataFrame:
     """tf, df, idf = ln((N + 1) / (df + 1)) and tf * idf for every document and
     distinct term; N counts documents with a non-null token list."""
+    # Tokens are computed once and written to the checkpoint folder; the
+    # document count, the term counts and the broadcast check all read them.
+    docs = docs.select(key, tokens).checkpoint()
     n_docs = docs.where(F.col(tokens).isNotNull()).count()
     # explode drops null and empty lists, so no separate filter (which would
     # evaluate the token expression a second time) is needed.
