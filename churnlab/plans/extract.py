@@ -13,7 +13,7 @@ from churnlab.plans.models import churn_forest
 from churnlab.session import output_path
 from churnlab.sources import extract as E
 from churnlab.sources.tables import extract_lines
-from churnlab.sources.versioned import any_batches, committed_batches
+from churnlab.sources.versioned import VersionedTable, any_batches, committed_batches
 
 
 def _cell_sql(x: str) -> str:
@@ -125,6 +125,8 @@ def extract_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("active").alias("is_active"), F.col("salary"))
     model = churn_forest(spark, data_dir)
     scored = C.scores(model, inputs, ["file_name", "line_no", "cust_no"])
-    path = output_path(spark, data_dir, "extract_batch_scoring", "scores")
+    table = VersionedTable(spark, output_path(spark, data_dir, "extract_batch_scoring", "scores"))
+    latest = table.latest()
+    path = f"{table.path}/v={0 if latest is None else latest + 1}"
     scored.write.mode("overwrite").partitionBy("file_name").parquet(path)
     return spark.read.parquet(path).select("file_name", "line_no", "cust_no", "probability", "prediction")

@@ -21,6 +21,7 @@ from churnlab.operators.metrics import binary_summary, classification_report, co
 from churnlab.operators.sampling import class_weights, stratified_folds, train_test_split
 from churnlab.plans.snapshot import snapshot
 from churnlab.session import output_path
+from churnlab.sources.versioned import VersionedTable, publish
 
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
@@ -76,8 +77,8 @@ def churn_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
                           split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     pred = C.predictions(model, test).checkpoint()
-    confusion_matrix(pred, C.LABEL, "prediction").write.mode("overwrite").parquet(
-        output_path(spark, data_dir, "churn_train_evaluate", "confusion_matrix"))
+    publish(confusion_matrix(pred, C.LABEL, "prediction"),
+            output_path(spark, data_dir, "churn_train_evaluate", "confusion_matrix"))
     return classification_report(pred, C.LABEL, "prediction", with_accuracy=False)
 
 
@@ -130,9 +131,7 @@ def churn_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = snapshot(spark, data_dir, C.INPUT)
     active = snap.where(F.col(C.LABEL).isNull() | (F.col(C.LABEL) == 0))
     out = C.scores(model, active, [C.KEY])
-    path = output_path(spark, data_dir, "churn_batch_scoring", "scores")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(out, output_path(spark, data_dir, "churn_batch_scoring", "scores"))
 
 
 def _grid_rows(spark, candidates, score) -> DataFrame:
@@ -149,11 +148,8 @@ def _tune(spark, data_dir, candidates, name) -> DataFrame:
     score, best = C.cross_validate(train, candidates)
     best.write().overwrite().save(_model_path(spark, data_dir, name))
     test = split.where(F.col("split") == "test")
-    C.predictions(best, test).write.mode("overwrite").parquet(
-        output_path(spark, data_dir, name, "test_predictions"))
-    result = _grid_rows(spark, candidates, score)
-    result.write.mode("overwrite").parquet(output_path(spark, data_dir, name, "scores"))
-    return spark.read.parquet(output_path(spark, data_dir, name, "scores"))
+    publish(C.predictions(best, test), output_path(spark, data_dir, name, "test_predictions"))
+    return publish(_grid_rows(spark, candidates, score), output_path(spark, data_dir, name, "scores"))
 
 
 def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,17 +161,12 @@ def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning grid-search candidate (highest accuracy, lower number on a tie)."""
-    path = output_path(spark, data_dir, "churn_grid_search", "scores")
-    scores = spark.read.parquet(path) if _exists_parquet(spark, path) else churn_grid_search(spark, data_dir)
+    scores = VersionedTable(spark, output_path(spark, data_dir, "churn_grid_search", "scores")).read()
+    if scores is None:
+        scores = churn_grid_search(spark, data_dir)
     return scores.where(F.col("rank") == 1).select("candidate", "max_depth", "num_trees", "mean_accuracy")
 
 
-def _exists_parquet(spark, path) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated accuracy of six grid candidates drawn with seed 42."""
     grid = C.grid_candidates()

@@ -11,6 +11,7 @@ from churnlab.plans.columns import CONTINUOUS, NUMERIC_FEATURES, PROFILED
 from churnlab.plans.snapshot import CURRENT_SNAPSHOT_SQL, snapshot
 from churnlab.session import output_path
 from churnlab.sources.tables import RECORD_COLUMNS, customer_records
+from churnlab.sources.versioned import publish
 
 _SNAP = f"WITH snap AS ({CURRENT_SNAPSHOT_SQL})\n"
 
@@ -190,11 +191,11 @@ def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     pair-grid and class-density tables that a pair plot is drawn from."""
     snap = snapshot(spark, data_dir).checkpoint()
     out = output_path(spark, data_dir, "churn_profile")
-    P.head(snap, "customer_id", 5).write.mode("overwrite").parquet(f"{out}/preview")
-    P.null_counts(snap).write.mode("overwrite").parquet(f"{out}/missing")
+    publish(P.head(snap, "customer_id", 5), f"{out}/preview")
+    publish(P.null_counts(snap), f"{out}/missing")
     labelled = snap.where(F.col("churn").isNotNull())
-    P.pair_grid(labelled, CONTINUOUS, "churn").write.mode("overwrite").parquet(f"{out}/pair_grid")
-    P.class_density(labelled, CONTINUOUS, "churn").write.mode("overwrite").parquet(f"{out}/class_density")
+    publish(P.pair_grid(labelled, CONTINUOUS, "churn"), f"{out}/pair_grid")
+    publish(P.class_density(labelled, CONTINUOUS, "churn"), f"{out}/class_density")
     return P.describe(snap, PROFILED)
 
 

@@ -63,6 +63,13 @@ class VersionedTable:
         return version
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and return
+    that version; earlier results stay readable."""
+    table = VersionedTable(df.sparkSession, path)
+    return table.read(table.commit(df))
+
+
 def committed_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
     """Numbers of the ``<path>/<prefix><n>`` folders that hold a ``_SUCCESS`` marker."""
     return VersionedTable(spark, path)._numbered(prefix)
