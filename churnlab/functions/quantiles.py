@@ -22,7 +22,7 @@ def exact_quantiles(long_df: DataFrame, group_by: list[str], value_col: str,
     non-null value get no row. Matches linear interpolation at p*(n-1).
     """
     values = long_df.where(F.col(value_col).isNotNull())
-    ranked, sizes = rank_within(values, [F.col(value_col)], group_by)
+    ranked, sizes = rank_within(values, [F.col(value_col)], group_by, spread_ties=True)
     wanted = sizes.select(*group_by, "n", F.inline(F.array(*[
         F.struct(F.lit(name).alias("_q"), (F.lit(p) * (F.col("n") - 1)).alias("_posf"))
         for name, p in probs.items()])))

@@ -20,7 +20,8 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 def rank_within(df: DataFrame, order_by: list[Column | str], group_by: list[str] | None = None,
                 num_partitions: int | None = None,
                 rank_col: str = "rank",
-                size_col: str = "group_size") -> tuple[DataFrame, DataFrame]:
+                size_col: str = "group_size",
+                spread_ties: bool = False) -> tuple[DataFrame, DataFrame]:
     """0-based rank of each row within its group, ordered by ``order_by``.
 
     Returns (rows with ``rank_col`` and the group's row count ``size_col``
@@ -29,12 +30,20 @@ def rank_within(df: DataFrame, order_by: list[Column | str], group_by: list[str]
     get consecutive ranks in an unspecified order. ``group_by`` should have few
     distinct values (classes, column names): the offset table is one row per
     partition and group.
+
+    Range partitioning cannot split equal sort keys, so a value repeated in a
+    third of the rows would land in one task. With ``spread_ties`` a row id is
+    appended to the sort key, which spreads equal values over partitions; use
+    it when the order among ties does not matter (quantiles).
     """
     group_by = list(group_by or [])
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     keys = [F.col(g) for g in group_by] + order_cols
+    if spread_ties:
+        df = df.withColumn("_tie", F.monotonically_increasing_id())
+        keys = keys + [F.col("_tie")]
     indexed = (df.repartitionByRange(parts, *keys)
                .sortWithinPartitions(*keys)
                .withColumn("_part", F.spark_partition_id())
@@ -56,6 +65,6 @@ def rank_within(df: DataFrame, order_by: list[Column | str], group_by: list[str]
         cond = cond & indexed[g].eqNullSafe(o[f"_o_{g}"])
     ranked = (indexed.join(F.broadcast(o), cond)
               .withColumn(rank_col, F.col("_before") + F.col("_pos") - F.col("_start"))
-              .drop("_part", "_pos", "_opart", "_before", "_start",
+              .drop("_part", "_pos", "_opart", "_before", "_start", "_tie",
                     *[f"_o_{g}" for g in group_by]))
     return ranked, sizes

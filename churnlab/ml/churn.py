@@ -40,7 +40,6 @@ INPUT = ["gender", *NUMERIC, LABEL]
 KEY = "customer_id"
 # Depth used for "unlimited": MLlib grows trees at most 30 levels deep.
 MAX_DEPTH = 30
-FIT_PARTITIONS = 8
 
 
 def sqrt_features(n_features: int) -> str:
@@ -90,8 +89,11 @@ def pipeline(classifier) -> Pipeline:
 
 
 def for_fitting(df: DataFrame) -> DataFrame:
-    """Fixed clustering and order, so fits are repeatable."""
-    return df.repartition(FIT_PARTITIONS, KEY).sortWithinPartitions(KEY)
+    """Clustering by key into the session's shuffle-partition count, sorted
+    within partitions, so a fit with the same seed and settings is repeatable
+    however the rows arrived."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, KEY).sortWithinPartitions(KEY)
 
 
 def labelled(snapshot: DataFrame) -> DataFrame:

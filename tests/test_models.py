@@ -59,3 +59,33 @@ def test_compare_models_rows(spark, odd_dir):
     rows = M.compare_models(spark, odd_dir).collect()
     assert [r["model"] for r in rows] == ["random_forest", "logistic_regression", "gradient_boosted_trees"]
     assert len({r["test_rows"] for r in rows}) == 1
+
+
+def test_saved_pipeline_loads_in_a_new_process(spark, odd_dir, tmp_path):
+    import json
+    import os
+    import subprocess
+    import sys
+
+    split = M.split_rows(spark, odd_dir)
+    model = M.churn_forest(spark, odd_dir, split)
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "reload-test", tmp_path.name)
+    model.write().overwrite().save(path)
+    test = split.where(F.col("split") == "test")
+    rows_path = path + "-rows"
+    test.write.mode("overwrite").parquet(rows_path)
+    here = {r["customer_id"]: r["probability"] for r in C.predictions(model, test).collect()}
+    script = (
+        "import json, sys\n"
+        "from pyspark.sql import SparkSession\n"
+        "from pyspark.ml import PipelineModel\n"
+        "from churnlab.ml import churn as C\n"
+        "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        f"m = PipelineModel.load({path!r})\n"
+        f"rows = s.read.parquet({rows_path!r})\n"
+        "print(json.dumps({str(r['customer_id']): r['probability'] for r in C.predictions(m, rows).collect()}))\n")
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]))
+    out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, env=env,
+                         timeout=600, check=True).stdout.strip().splitlines()[-1]
+    there = {int(k): v for k, v in json.loads(out).items()}
+    assert there == here

@@ -27,7 +27,8 @@ def test_rank_within_is_exact(spark, values, parts):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values=st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60),
+@given(values=st.lists(st.one_of(st.none(), st.sampled_from([0.0, 0.0, 0.0, 2.5, -1.0]),
+                                  st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60),
        parts=st.integers(1, 5))
 def test_exact_quantiles_match_pandas(spark, values, parts):
     df = spark.createDataFrame([("c", v) for v in values], "column string, value double").repartition(parts)
