@@ -44,11 +44,17 @@ def rank_within(df: DataFrame, order_by: list[Column | str], group_by: list[str]
     if spread_ties:
         df = df.withColumn("_tie", F.monotonically_increasing_id())
         keys = keys + [F.col("_tie")]
+    # Positions come from a nondeterministic expression, so Spark would
+    # recompute (not reuse) this subtree for every branch that reads it. A
+    # reliable checkpoint computes the ordered rows once, and every branch --
+    # counts, offsets and the ranked rows -- then reads the same positions,
+    # also after an executor is lost.
     indexed = (df.repartitionByRange(parts, *keys)
                .sortWithinPartitions(*keys)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("_part").cast("long"), _POS_BITS)))
+                           - F.shiftleft(F.col("_part").cast("long"), _POS_BITS))
+               .checkpoint())
     counts = indexed.groupBy("_part", *group_by).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_start"))
     before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(

@@ -233,24 +233,29 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
 
 def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every unordered pair (x before y in ``cols`` order) on
-    pairwise-complete rows; null when fewer than two rows or a side is constant."""
+    pairwise-complete rows; null when fewer than two rows or a side is constant.
+
+    Each row emits one (x, y) entry per complete pair; a four-function
+    aggregate per pair then runs with partial aggregation, so the plan stays
+    small however many columns there are."""
     vals = {c: numeric_value(df, c) for c in cols}
-    aggs, entries = [], []
-    k = 0
+    pairs = []
     for i, x in enumerate(cols):
         for y in cols[i + 1:]:
-            vx, vy = vals[x], vals[y]
-            px = F.when(vy.isNotNull(), vx)
-            py = F.when(vx.isNotNull(), vy)
-            aggs += [F.count_if(vx.isNotNull() & vy.isNotNull()).alias(f"_n{k}"),
-                     F.covar_samp(px, py).alias(f"_c{k}"),
-                     F.stddev_samp(px).alias(f"_sx{k}"), F.stddev_samp(py).alias(f"_sy{k}")]
-            r = F.try_divide(F.col(f"_c{k}"), F.col(f"_sx{k}") * F.col(f"_sy{k}"))
-            r = F.when(F.col(f"_n{k}") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-            entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                    F.col(f"_n{k}").alias("n"), r.alias("r")))
-            k += 1
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+            both = vals[x].isNotNull() & vals[y].isNotNull()
+            pairs.append(F.when(both, F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
+                                               vals[x].alias("vx"), vals[y].alias("vy"))))
+    long = df.select(F.explode(F.array_compact(F.array(*pairs))).alias("_p")).select("_p.*")
+    stats = long.groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("vx", "vy").alias("_c"),
+        F.stddev_samp("vx").alias("_sx"), F.stddev_samp("vy").alias("_sy"))
+    r = F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy"))
+    r = F.when(F.col("n") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    names = df.sparkSession.createDataFrame(
+        [(x, y, k) for k, (x, y) in enumerate((x, y) for i, x in enumerate(cols) for y in cols[i + 1:])],
+        "x string, y string, _k int")
+    out = names.join(stats, ["x", "y"], "left")
+    return out.orderBy("_k").select("x", "y", F.coalesce("n", F.lit(0)).cast("long").alias("n"), r.alias("r"))
 
 
 def pair_grid(df: DataFrame, cols: list[str], label: str, bins: int = 20) -> DataFrame:

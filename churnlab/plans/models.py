@@ -200,17 +200,25 @@ def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(model, split.where(F.col("split") == "test"))
 
 
+def _saved_or_fitted(spark, data_dir, name, classifier, split: DataFrame) -> PipelineModel:
+    path = _model_path(spark, data_dir, name)
+    if _exists(spark, path):
+        return PipelineModel.load(path)
+    return _fit_and_save(spark, data_dir, name, classifier, split.where(F.col("split") == "train"))
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and churn-class quality of the three models on the same test rows."""
+    """Accuracy and churn-class quality of the saved forest, logistic
+    regression and boosted trees (each fitted and saved first if absent) on
+    the same test rows."""
     split = split_rows(spark, data_dir)
-    train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     models = {
         "random_forest": churn_forest(spark, data_dir, split),
-        "logistic_regression": _fit_and_save(spark, data_dir, "logistic_regression",
-                                             C.logistic_regression(), train),
-        "gradient_boosted_trees": _fit_and_save(spark, data_dir, "boosted_trees",
-                                                C.boosted_trees(), train),
+        "logistic_regression": _saved_or_fitted(spark, data_dir, "logistic_regression",
+                                                C.logistic_regression(), split),
+        "gradient_boosted_trees": _saved_or_fitted(spark, data_dir, "boosted_trees",
+                                                   C.boosted_trees(), split),
     }
     out = None
     for name, model in models.items():
