@@ -89,10 +89,11 @@ def pipeline(classifier) -> Pipeline:
 
 
 def for_fitting(df: DataFrame) -> DataFrame:
-    """Clustering by key into the session's shuffle-partition count, sorted
-    within partitions, so a fit with the same seed and settings is repeatable
-    however the rows arrived."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Clustering by key into one partition per available core, sorted within
+    partitions, so a fit with the same seed on the same cluster shape is
+    repeatable however the rows arrived. Tree learners make one pass per
+    level over these partitions."""
+    parts = max(1, int(df.sparkSession.sparkContext.defaultParallelism))
     return df.repartition(parts, KEY).sortWithinPartitions(KEY)
 
 
