@@ -2,9 +2,10 @@
 
 Every job starts from the labelled customers of the current snapshot, split
 once into training and test rows (exactly a fifth held out, by key hash). The
-reference model is a 100-tree random forest behind the preparation pipeline
-of ``churnlab.ml.churn``; it is saved below the shared storage folder and
-later jobs load it rather than refit it.
+churn model is a 100-tree random forest behind the preparation pipeline of
+``churnlab.ml.churn``; it is saved below the shared storage folder, as a new
+numbered version each time, and later jobs load the latest version rather than
+refit it.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_test_split(rows, C.KEY, TEST_SHARE, SPLIT_SEED).checkpoint()
 
 
-def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_path(spark, data_dir, "models", f"{name}-{__version__}")
 
 
@@ -47,17 +48,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "metadata"))
 
 
+def _model_versions(spark: SparkSession, base: str) -> list[int]:
+    """Numbers of the complete saved versions (those with their metadata)."""
+    return [v for v in VersionedTable(spark, base)._numbered("v=", committed=False)
+            if _exists(spark, f"{base}/v={v}")]
+
+
+def save_model(spark: SparkSession, model: PipelineModel, base: str) -> str:
+    """Save as the next numbered version below ``base``; nothing is overwritten."""
+    taken = VersionedTable(spark, base)._numbered("v=", committed=False)
+    path = f"{base}/v={(max(taken) + 1) if taken else 0}"
+    model.write().save(path)
+    return path
+
+
+def load_latest(spark: SparkSession, base: str) -> PipelineModel | None:
+    versions = _model_versions(spark, base)
+    return PipelineModel.load(f"{base}/v={versions[-1]}") if versions else None
+
+
 def _fit_and_save(spark, data_dir, name, classifier, train: DataFrame) -> PipelineModel:
     model = C.pipeline(classifier).fit(C.for_fitting(train))
-    model.write().overwrite().save(_model_path(spark, data_dir, name))
+    save_model(spark, model, _model_dir(spark, data_dir, name))
     return model
 
 
 def churn_forest(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> PipelineModel:
-    """The saved reference forest pipeline, trained and saved first if absent."""
-    path = _model_path(spark, data_dir, "churn_forest")
-    if _exists(spark, path):
-        return PipelineModel.load(path)
+    """The latest saved churn forest pipeline, trained and saved first if absent."""
+    saved = load_latest(spark, _model_dir(spark, data_dir, "churn_forest"))
+    if saved is not None:
+        return saved
     split = split if split is not None else split_rows(spark, data_dir)
     return _fit_and_save(spark, data_dir, "churn_forest", C.forest(),
                          split.where(F.col("split") == "train"))
@@ -69,7 +89,7 @@ def _report(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 
 def churn_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the reference forest pipeline on the training rows, save it, write
+    """Fit the churn forest pipeline on the training rows, save it, write
     the test confusion matrix, and return per-class precision, recall, f1 and
     support with macro and weighted averages."""
     split = split_rows(spark, data_dir)
@@ -83,7 +103,7 @@ def churn_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node count, leaf count and depth of each tree of the reference forest."""
+    """Node count, leaf count and depth of each tree of the churn forest."""
     model = churn_forest(spark, data_dir)
     return spark.createDataFrame(C.forest_trees(model),
                                  "tree int, nodes bigint, leaves bigint, depth int")
@@ -114,8 +134,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     two copies' predictions on every test customer."""
     split = split_rows(spark, data_dir)
     model = churn_forest(spark, data_dir, split)
-    path = output_path(spark, data_dir, "model_roundtrip", "churn_forest")
-    model.write().overwrite().save(path)
+    path = save_model(spark, model, output_path(spark, data_dir, "model_roundtrip", "churn_forest"))
     reloaded = PipelineModel.load(path)
     test = split.where(F.col("split") == "test")
     a = C.predictions(model, test).select(C.KEY, F.col("prediction").alias("original"))
@@ -146,7 +165,7 @@ def _tune(spark, data_dir, candidates, name) -> DataFrame:
     split = split_rows(spark, data_dir)
     train = stratified_folds(split.where(F.col("split") == "train"), C.KEY, C.LABEL, 3, FOLD_SEED)
     score, best = C.cross_validate(train, candidates)
-    best.write().overwrite().save(_model_path(spark, data_dir, name))
+    save_model(spark, best, _model_dir(spark, data_dir, name))
     test = split.where(F.col("split") == "test")
     publish(C.predictions(best, test), output_path(spark, data_dir, name, "test_predictions"))
     return publish(_grid_rows(spark, candidates, score), output_path(spark, data_dir, name, "scores"))
@@ -175,7 +194,7 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference forest with balanced class weights from the training rows."""
+    """The churn forest with balanced class weights from the training rows."""
     split = split_rows(spark, data_dir)
     train = split.where(F.col("split") == "train")
     weights = class_weights(train, C.LABEL).select(C.LABEL, F.col("weight").alias("_w"))
@@ -201,9 +220,9 @@ def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_or_fitted(spark, data_dir, name, classifier, split: DataFrame) -> PipelineModel:
-    path = _model_path(spark, data_dir, name)
-    if _exists(spark, path):
-        return PipelineModel.load(path)
+    saved = load_latest(spark, _model_dir(spark, data_dir, name))
+    if saved is not None:
+        return saved
     return _fit_and_save(spark, data_dir, name, classifier, split.where(F.col("split") == "train"))
 
 
