@@ -73,3 +73,57 @@ def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio_or_zero(F.col(f"f{i}"), F.col("n")).alias("flagged_share"),
         ratio_or_zero(F.col(f"tp{i}"), F.col(f"f{i}")).alias("precision"),
         ratio_or_zero(F.col(f"tp{i}"), F.col("pos")).alias("recall")) for i, t in enumerate(THRESHOLDS)])))
+
+
+BRANCH_CHURN_TREND_SQL = """
+WITH m AS (
+  SELECT customer_id, as_of, churn, branch_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, as_of ORDER BY loaded_at DESC) AS rn
+        FROM customer_records) WHERE rn = 1),
+g AS (SELECT as_of, branch_id, count(*) AS customers, count(*) FILTER (WHERE churn = 1) AS exits,
+             count(churn) AS labelled FROM m GROUP BY as_of, branch_id)
+SELECT g.as_of, g.branch_id, b.branch_code, b.country, g.customers, g.exits,
+       g.exits / nullif(g.labelled, 0) AS exit_rate
+FROM g LEFT JOIN branches b ON g.branch_id = b.branch_id"""
+
+
+def branch_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, exits and exit rate per snapshot month and home branch, each
+    customer-month counting its latest delivery, with the branch code and
+    country; customers without a branch form their own row per month."""
+    from churnlab.functions.joins import checked_broadcast
+    from churnlab.sources.tables import branches
+    records = customer_records(spark, data_dir)
+    per_month = records.groupBy("customer_id", "as_of").agg(
+        F.max(F.struct("loaded_at", "churn", "branch_id")).alias("_l"))
+    g = per_month.groupBy("as_of", F.col("_l.branch_id").alias("branch_id")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_l.churn") == 1).alias("exits"),
+        F.count(F.col("_l.churn")).alias("_labelled"))
+    info = checked_broadcast(branches(spark, data_dir).select("branch_id", "branch_code", "country"), 100_000)
+    out = g.join(info, "branch_id", "left")
+    return out.select("as_of", "branch_id", "branch_code", "country", "customers", "exits",
+                      ratio(F.col("exits"), F.col("_labelled")).alias("exit_rate"))
+
+
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forest's churn probability over every customer-month (latest
+    delivery of each), summarised per snapshot month: rows, mean probability,
+    share predicted to leave, approximate quartiles, and the observed exit
+    share among labelled rows. A drift of the mean away from the observed share
+    shows the model ageing."""
+    from churnlab.operators.snapshot import tidy_snapshot
+    records = customer_records(spark, data_dir)
+    value_cols = [c for c in C.INPUT]
+    latest = records.groupBy("customer_id", "as_of").agg(
+        F.max(F.struct("loaded_at", *value_cols)).alias("_l")).select(
+        "customer_id", "as_of", *[F.col(f"_l.{c}").alias(c) for c in value_cols])
+    scored = C.scores(churn_forest(spark, data_dir), tidy_snapshot(latest),
+                      ["customer_id", "as_of", C.LABEL])
+    q = F.percentile_approx("probability", [0.25, 0.5, 0.75], 10000)
+    g = scored.groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_probability"),
+        (F.count_if(F.col("prediction") == 1) / F.count(F.lit(1))).alias("flagged_share"),
+        q.alias("_q"), F.avg(F.col(C.LABEL).cast("double")).alias("observed_exit_share"))
+    return g.select("as_of", "rows", "mean_probability", "flagged_share",
+                    F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+                    "observed_exit_share")

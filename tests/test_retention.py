@@ -24,3 +24,17 @@ def test_threshold_report_is_monotone(spark, odd_dir):
     assert flagged == sorted(flagged, reverse=True)
     assert recall == sorted(recall, reverse=True)
     assert all(0 <= r["precision"] <= 1 for r in rows)
+
+
+def test_branch_churn_trend_matches_sql(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same(R.branch_churn_trend(spark, d), duckdb_result(d, R.BRANCH_CHURN_TREND_SQL))
+
+
+def test_score_drift_covers_every_customer_month(spark, odd_dir):
+    from churnlab.plans import reports
+    drift = R.score_drift_by_month(spark, odd_dir).toPandas().sort_values("as_of")
+    months = duckdb_result(odd_dir, reports.MONTHLY_EXITS_SQL).sort_values("as_of")
+    assert drift["rows"].tolist() == months["customers"].tolist()
+    assert drift.mean_probability.between(0, 1).all() and drift.flagged_share.between(0, 1).all()
+    assert (drift.q1 <= drift["median"]).all() and (drift["median"] <= drift.q3).all()
