@@ -50,13 +50,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _model_versions(spark: SparkSession, base: str) -> list[int]:
     """Numbers of the complete saved versions (those with their metadata)."""
-    return [v for v in VersionedTable(spark, base)._numbered("v=", committed=False)
+    return [v for v in VersionedTable(spark, base).numbered("v=", committed=False)
             if _exists(spark, f"{base}/v={v}")]
 
 
 def save_model(spark: SparkSession, model: PipelineModel, base: str) -> str:
     """Save as the next numbered version below ``base``; nothing is overwritten."""
-    taken = VersionedTable(spark, base)._numbered("v=", committed=False)
+    taken = VersionedTable(spark, base).numbered("v=", committed=False)
     path = f"{base}/v={(max(taken) + 1) if taken else 0}"
     model.write().save(path)
     return path

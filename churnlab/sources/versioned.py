@@ -22,7 +22,7 @@ class VersionedTable:
         jpath = jvm.org.apache.hadoop.fs.Path(self.path)
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
-    def _numbered(self, prefix: str, committed: bool = True) -> list[int]:
+    def numbered(self, prefix: str, committed: bool = True) -> list[int]:
         """Numbers n of the ``<prefix>n`` sub-folders (only committed ones by default)."""
         fs, jpath = self._fs()
         if not fs.exists(jpath):
@@ -42,7 +42,7 @@ class VersionedTable:
         return sorted(out)
 
     def versions(self) -> list[int]:
-        return self._numbered("v=")
+        return self.numbered("v=")
 
     def latest(self) -> int | None:
         v = self.versions()
@@ -72,10 +72,10 @@ def publish(df: DataFrame, path: str) -> DataFrame:
 
 def committed_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
     """Numbers of the ``<path>/<prefix><n>`` folders that hold a ``_SUCCESS`` marker."""
-    return VersionedTable(spark, path)._numbered(prefix)
+    return VersionedTable(spark, path).numbered(prefix)
 
 
 def any_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
     """Numbers of all ``<path>/<prefix><n>`` folders, committed or not."""
-    return VersionedTable(spark, path)._numbered(prefix, committed=False)
+    return VersionedTable(spark, path).numbered(prefix, committed=False)
 
