@@ -1,4 +1,7 @@
 import pytest
+import regex
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnlab.operators import text as T
@@ -44,3 +47,23 @@ def test_stop_words_per_language(spark):
     assert out[0]["t"] == ["card", "will"]
     assert out[1]["t"] == ["karte"]
     assert out[2]["t"] is None
+
+
+# Random text built from letters, accents, digits, punctuation, emoji, links and
+# white space; made up for the test.
+_PIECES = st.sampled_from(["word", "Ünïcode", "café", "4ever", "x2", "https://a.b/c?d=1", "www.x.org",
+                           "can't", "ISN’T", "!!", "...", "😀", "\t", "\n", "  ", " ", "é", "ß", "-", "'"])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.lists(_PIECES, max_size=12).map("".join), min_size=1, max_size=20))
+def test_clean_is_idempotent_and_keeps_only_words(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    once = df.select("id", T.clean(T.expand_contractions(F.col("text"))).alias("c"))
+    twice = once.select("id", T.clean(F.col("c")).alias("c"))
+    a = dict(once.collect())
+    assert a == dict(twice.collect())
+    for c in a.values():
+        assert regex.fullmatch(r"[\p{L}\p{M} ]*", c) and "  " not in c and c == c.strip()
+    toks = once.select("id", T.tokenize(F.col("c")).alias("t")).collect()
+    assert all(" ".join(r["t"]) == a[r["id"]] for r in toks)
