@@ -191,13 +191,13 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and features with a value outside the 1.5 IQR fences."""
-    snap = snapshot(spark, data_dir, _OUTLIER_COLS).checkpoint()
+    snap = snapshot(spark, data_dir, _OUTLIER_COLS)
     return X.outlier_rows(snap, KEY, X.iqr_fences(snap, _OUTLIER_COLS))
 
 
 def outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous features clipped to their 1.5 IQR fences."""
-    snap = snapshot(spark, data_dir, _OUTLIER_COLS).checkpoint()
+    snap = snapshot(spark, data_dir, _OUTLIER_COLS)
     return X.clip(snap, X.iqr_fences(snap, _OUTLIER_COLS)).select(KEY, *_OUTLIER_COLS)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.operators.snapshot import current_snapshot, upsert_snapshot
+from churnlab import __version__
 from churnlab.session import output_path
-from churnlab.sources.tables import customer_records
+from churnlab.sources.materialized import fingerprint, materialized
+from churnlab.sources.tables import customer_records, table_path
 from churnlab.sources.versioned import VersionedTable
 
 # Latest row per customer (latest as_of, then latest loaded_at), gender trimmed
@@ -27,9 +29,22 @@ CUSTOMER_SNAPSHOT_UPSERT_SQL = CURRENT_SNAPSHOT_SQL
 
 
 def snapshot(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The current snapshot computed from every delivered record (lazy); with
-    ``columns``, only customer_id, as_of, loaded_at and those columns."""
-    return current_snapshot(customer_records(spark, data_dir), columns)
+    """The current snapshot of every delivered record; with ``columns``, only
+    customer_id, as_of, loaded_at and those columns.
+
+    It is computed once per version of the records files and stored below the
+    shared storage folder (see ``churnlab.sources.materialized``); jobs then
+    read that copy, with column pruning, instead of aggregating all records
+    again.
+    """
+    records_path = table_path(data_dir, "customer_records")
+    base = output_path(spark, data_dir, f"snapshot-{__version__}", fingerprint(spark, records_path))
+    snap = materialized(spark, base, lambda: current_snapshot(
+        customer_records(spark, data_dir)).sortWithinPartitions("customer_id"))
+    if columns is None:
+        return snap
+    keep = ["customer_id", "as_of", "loaded_at"]
+    return snap.select(*keep, *[c for c in columns if c not in keep])
 
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> VersionedTable:

@@ -39,3 +39,25 @@ def test_upsert_job_writes_and_is_idempotent(spark, small_dir):
     assert_same(first, expected)
     again = snapshot.customer_snapshot_upsert(spark, small_dir)
     assert_same(again, expected)
+
+
+def test_stored_snapshot_follows_its_input(spark, odd_dir):
+    import os
+    import tempfile
+    from pyspark.sql import functions as F
+    from churnlab.sources.materialized import fingerprint
+    folder = tempfile.mkdtemp(prefix="records-", dir=spark.conf.get("spark.checkpoint.dir"))
+    path = os.path.join(folder, "customer_records.parquet")
+    records = spark.read.parquet(os.path.join(odd_dir, "customer_records.parquet"))
+    records.write.parquet(path)
+    before = fingerprint(spark, path)
+    first = snapshot.snapshot(spark, folder)
+    n = first.count()
+    assert snapshot.snapshot(spark, folder).count() == n and fingerprint(spark, path) == before
+    # A made-up delivery for a customer number the data does not use.
+    extra = records.limit(1).withColumn("customer_id", F.lit(1)).withColumn("churn", F.lit(0))
+    extra.write.mode("append").parquet(path)
+    assert fingerprint(spark, path) != before
+    after = snapshot.snapshot(spark, folder)
+    assert after.count() == n + 1
+    assert after.where(F.col("customer_id") == 1).count() == 1
