@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FLOAT_TYPES = (T.DoubleType, T.FloatType)
-NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-                 T.DoubleType, T.DecimalType)
 
 
 def col_of(name: str) -> Column:
@@ -25,10 +23,6 @@ def is_float(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, FLOAT_TYPES)
 
 
-def is_numeric(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, NUMERIC_TYPES)
-
-
 def missing(df: DataFrame, name: str) -> Column:
     """True when the cell is null, or NaN in a floating-point column."""
     c = col_of(name)
@@ -58,13 +52,6 @@ def trim_lower(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def long_form(df: DataFrame, ids: list[str], values: dict[str, Column],
               name_col: str = "column", value_col: str = "value") -> DataFrame:
     """Unpivot: one row per input row and entry of ``values``."""

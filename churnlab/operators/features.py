@@ -118,12 +118,6 @@ def one_hot(df: DataFrame, col: str, values: list[str], prefix: str | None = Non
                            f"{prefix}_missing": F.when(c.isNull(), 1).otherwise(0)})
 
 
-def distinct_values(df: DataFrame, col: str) -> list:
-    """Sorted distinct non-null values of a low-cardinality column."""
-    return [r[0] for r in df.select(col_of(col)).where(col_of(col).isNotNull())
-            .distinct().orderBy(col_of(col)).collect()]
-
-
 # ---- outliers and skew ------------------------------------------------------
 
 def iqr_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> dict[str, tuple]:

@@ -15,8 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.functions.columns import (col_of, long_form, missing, numeric_value,
-                                        null_safe_join_cond)
+from churnlab.functions.columns import col_of, long_form, missing, numeric_value
 from churnlab.functions.quantiles import approx_quantiles, exact_quantiles
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -29,7 +29,8 @@ def _header(spark: SparkSession, path: str, sep: str, multiline: bool, recursive
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
-             multiline: bool = False, keep_malformed: bool = False, recursive: bool = False):
+             multiline: bool = False, keep_malformed: bool = False,
+             recursive: bool = False) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Typed rows of the CSV file(s) at ``path``.
 
     With ``schema`` the given types are used instead of inferred ones. With
