@@ -22,6 +22,8 @@ from churnlab.operators.metrics import binary_summary, classification_report, co
 from churnlab.operators.sampling import class_weights, stratified_folds, train_test_split
 from churnlab.plans.snapshot import snapshot
 from churnlab.session import output_path
+from churnlab.sources.materialized import fingerprint, materialized
+from churnlab.sources.tables import table_path
 from churnlab.sources.versioned import VersionedTable, publish
 
 TEST_SHARE = 0.2
@@ -31,10 +33,16 @@ SEARCH_SEED = 42
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled current customers with split = 'train' or 'test', materialised
-    once in the checkpoint folder so both sides read the same rows."""
-    rows = C.labelled(snapshot(spark, data_dir, C.INPUT))
-    return train_test_split(rows, C.KEY, TEST_SHARE, SPLIT_SEED).checkpoint()
+    """Labelled current customers with split = 'train' or 'test'.
+
+    The split is a function of the records, the test share and the seed, so it
+    is stored once per version of the records files and every model job reads
+    the same rows."""
+    base = output_path(spark, data_dir, f"split-{__version__}",
+                       fingerprint(spark, table_path(data_dir, "customer_records")),
+                       f"share-{TEST_SHARE}-seed-{SPLIT_SEED}")
+    return materialized(spark, base, lambda: train_test_split(
+        C.labelled(snapshot(spark, data_dir, C.INPUT)), C.KEY, TEST_SHARE, SPLIT_SEED))
 
 
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
