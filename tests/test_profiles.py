@@ -61,3 +61,15 @@ def test_stored_snapshot_follows_its_input(spark, odd_dir):
     after = snapshot.snapshot(spark, folder)
     assert after.count() == n + 1
     assert after.where(F.col("customer_id") == 1).count() == 1
+
+
+def test_upsert_in_any_batches_order_or_twice(spark, odd_dir):
+    import os
+    from pyspark.sql import functions as F
+    from churnlab.operators.snapshot import current_snapshot, upsert_snapshot
+    records = spark.read.parquet(os.path.join(odd_dir, "customer_records.parquet"))
+    batches = [records.where(F.abs(F.xxhash64("customer_id", "loaded_at")) % 3 == i) for i in range(3)]
+    table = current_snapshot(batches[2])
+    for b in (batches[0], batches[2], batches[1], batches[0]):
+        table = upsert_snapshot(table, b).checkpoint()
+    assert_same(table, duckdb_result(odd_dir, snapshot.CURRENT_SNAPSHOT_SQL))
