@@ -47,3 +47,11 @@ def test_approx_distinct_within_five_percent(spark, odd_dir):
     assert (merged["rows"] == merged["rows_x"]).all()
     assert ((merged["customers"] - merged["d"]).abs() <= 0.05 * merged["d"]).all()
     assert (merged["customers"] <= merged["rows"]).all()
+
+
+def test_branch_report_reads_only_its_columns(spark, small_dir):
+    import re
+    plan = reports.churn_rate_by_branch(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    snapshot_scan = [s for s in schemas if "churn" in s]
+    assert snapshot_scan and all("surname" not in s and "salary" not in s for s in snapshot_scan)
