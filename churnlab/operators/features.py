@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import col_of, long_form, numeric_value, ratio
-from churnlab.functions.joins import checked_broadcast
 from churnlab.functions.quantiles import exact_quantiles
 from churnlab.functions.ranking import rank_within
 from churnlab.operators.stats import anova
@@ -102,7 +101,7 @@ def label_encode(df: DataFrame, col: str, out_col: str, replace: bool = False) -
     """Adds ``out_col`` with the sorted-order code of ``col`` (null gets k).
     With ``replace`` the code takes the place of ``col`` in the column order."""
     codes, k = label_codes(df, col)
-    joined = df.join(checked_broadcast(codes, 1_000_000), col_of(col) == F.col("_value"), "left")
+    joined = df.join(codes, col_of(col) == F.col("_value"), "left")
     code = F.coalesce(F.col("_code"), F.lit(k)).cast("int").alias(out_col)
     if replace:
         return joined.select(*[code if c == col else col_of(c) for c in df.columns])

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import nan_to_null, ratio
-from churnlab.functions.joins import checked_broadcast
 
 
 def _label_counts(churn: Column) -> list[Column]:
@@ -24,7 +23,7 @@ def churn_rate_by_branch(snapshot: DataFrame, branches: DataFrame) -> DataFrame:
     """customers, labelled, churned and churn rate per home branch, with the
     branch code and country; customers without a branch form one row."""
     per_branch = snapshot.groupBy("branch_id").agg(*_label_counts(F.col("churn")))
-    info = checked_broadcast(branches.select("branch_id", "branch_code", "country"), 100_000)
+    info = branches.select("branch_id", "branch_code", "country")
     out = per_branch.join(info, "branch_id", "left")
     return out.select("branch_id", "branch_code", "country", "customers", "labelled", "churned",
                       ratio(F.col("churned"), F.col("labelled")).alias("churn_rate"))
@@ -35,7 +34,7 @@ def churn_rate_by_country(snapshot: DataFrame, branches: DataFrame) -> DataFrame
     per_branch = snapshot.groupBy("branch_id").agg(
         *_label_counts(F.col("churn")), F.sum("balance").alias("_bsum"),
         F.count("balance").alias("_bn"))
-    info = checked_broadcast(branches.select("branch_id", "country"), 100_000)
+    info = branches.select("branch_id", "country")
     per_country = per_branch.join(info, "branch_id", "left").groupBy("country").agg(
         F.sum("customers").alias("customers"), F.sum("labelled").alias("labelled"),
         F.sum("churned").alias("churned"), F.sum("_bsum").alias("_bsum"),

@@ -7,16 +7,10 @@ length. Term statistics are ``explode`` plus two aggregations.
 
 from __future__ import annotations
 
-import functools
-import glob
-import os
-import zipfile
-
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.functions.joins import checked_broadcast
+from churnlab.operators.stop_words import STOP_WORDS
 
 _APOS = "['’]"
 
@@ -34,42 +28,8 @@ CONTRACTIONS = [
     (f"{_APOS}s", " is"),
 ]
 
-# The Snowball English stop-word list.
-ENGLISH_STOP_WORDS = """
-i me my myself we our ours ourselves you your yours yourself yourselves he him his himself
-she her hers herself it its itself they them their theirs themselves what which who whom
-this that these those am is are was were be been being have has had having do does did
-doing would should could ought i'm you're he's she's it's we're they're i've you've we've
-they've i'd you'd he'd she'd we'd they'd i'll you'll he'll she'll we'll they'll isn't
-aren't wasn't weren't hasn't haven't hadn't doesn't don't didn't won't wouldn't shan't
-shouldn't can't cannot couldn't mustn't let's that's who's what's here's there's when's
-where's why's how's a an the and but if or because as until while of at by for with about
-against between into through during before after above below to from up down in out on
-off over under again further then once here there when where why how all any both each
-few more most other some such no nor not only own same so than too very
-""".split()
-
-# Spark ships the Snowball lists for these languages as resources of its
-# MLlib jar (the ones ``StopWordsRemover.loadDefaultStopWords`` returns).
-_SPARK_LISTS = {"de": "german", "fr": "french", "es": "spanish"}
-
-
-@functools.lru_cache(maxsize=None)
-def _spark_list(language: str) -> tuple[str, ...]:
-    import pyspark
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    for jar in jars:
-        with zipfile.ZipFile(jar) as z:
-            name = f"org/apache/spark/ml/feature/stopwords/{language}.txt"
-            if name in z.namelist():
-                return tuple(w for w in z.read(name).decode("utf-8").split("\n") if w.strip())
-    return tuple(StopWordsRemover.loadDefaultStopWords(language))
-
-
 def stop_words(lang: str) -> list[str]:
-    if lang == "en":
-        return list(ENGLISH_STOP_WORDS)
-    return list(_spark_list(_SPARK_LISTS[lang]))
+    return list(STOP_WORDS[lang])
 
 
 LANGUAGES = ["en", "de", "fr", "es"]
@@ -135,6 +95,6 @@ def tfidf(docs: DataFrame, key: str, tokens: str) -> DataFrame:
     # Reading tf's own column keeps both branches on the same plan, so the
     # term counts are computed once and their exchange is reused.
     df = tf.groupBy("term").agg(F.count("tf").alias("df"))
-    joined = tf.join(checked_broadcast(df, 2_000_000), "term")
+    joined = tf.join(df, "term")
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
     return joined.select(key, "term", "tf", "df", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf"))

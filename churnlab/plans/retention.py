@@ -91,7 +91,6 @@ def branch_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, exits and exit rate per snapshot month and home branch, each
     customer-month counting its latest delivery, with the branch code and
     country; customers without a branch form their own row per month."""
-    from churnlab.functions.joins import checked_broadcast
     from churnlab.sources.tables import branches
     records = customer_records(spark, data_dir)
     per_month = records.groupBy("customer_id", "as_of").agg(
@@ -99,7 +98,7 @@ def branch_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     g = per_month.groupBy("as_of", F.col("_l.branch_id").alias("branch_id")).agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_l.churn") == 1).alias("exits"),
         F.count(F.col("_l.churn")).alias("_labelled"))
-    info = checked_broadcast(branches(spark, data_dir).select("branch_id", "branch_code", "country"), 100_000)
+    info = branches(spark, data_dir).select("branch_id", "branch_code", "country")
     out = g.join(info, "branch_id", "left")
     return out.select("as_of", "branch_id", "branch_code", "country", "customers", "exits",
                       ratio(F.col("exits"), F.col("_labelled")).alias("exit_rate"))

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.functions.joins import checked_broadcast
 
 # Cells that mean "missing", besides the empty string.
 MISSING_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -63,7 +62,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
         for name in layout:
             if name is not None and name not in columns:
                 columns.append(name)
-    data = lines.where(F.col("line_no") > 1).join(checked_broadcast(headers, 1_000_000), "file_name", "left")
+    data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     fields = split_fields(F.col("line"))
     blank = F.col("line").rlike(BLANK)
     status = (F.when(blank, "blank")
