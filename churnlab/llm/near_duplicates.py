@@ -7,8 +7,11 @@
 3. In each shared band, every class is compared with the band's smallest one.
    The classes that are still in different components of the same band are
    then compared with one another, so no link is lost, while a group of copies
-   is not expanded into its pairs. A comparison starts with the signatures (one
-   bit of each minimum) and is confirmed on the full sets.
+   is not expanded into its pairs. A comparison starts with the signatures: one
+   bit of each minimum, and 1,024 parity bits that each tell whether an odd
+   number of shingles falls on them. Parities of two sets differ in at most as
+   many bits as the sets differ in shingles, so this test loses nothing. What
+   passes is confirmed on the full sets.
 4. Confirmed links are joined into components by alternating stars.
 """
 
@@ -29,6 +32,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 6
 #: Signature bits that may differ: five standard deviations more than at similarity 0.8.
 MOST_DIFFERING_BITS = 40
+PARITY_BITS = 1024
+_MINIMA_WORDS, _PARITY_WORDS = BANDS * BAND_ROWS // 64, PARITY_BITS // 64
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = _rng.integers(0, 1 << 64, BANDS * BAND_ROWS, np.uint64) | np.uint64(1)
@@ -75,13 +80,14 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(s):
                     least = signature(s)
                     bands.append(_band_keys(least))
-                    bits.append(np.packbits((mix(least) & np.uint64(1)).astype(bool)).view(np.uint64))
+                    parity = np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                    bits.append(np.packbits(np.concatenate([mix(least) & np.uint64(1), parity.astype(np.uint64)]).astype(bool)).view(np.uint64))
             some = np.array(size) > 0
             whole = [np.concatenate(x or [np.zeros(0, np.uint64)]).view(np.int64) for x in (bands, bits)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(lo, hi - lo), batch.column("text_key").slice(lo, hi - lo), pa.array(np.array(size, np.int64)),
                  pa.array(np.array(low, np.uint64).view(np.int64)), pa.array(np.array(high, np.uint64).view(np.int64)),
-                 lists(whole[0], some * BANDS), lists(whole[1], some * (len(_FACTORS) // 64))],
+                 lists(whole[0], some * BANDS), lists(whole[1], some * (_MINIMA_WORDS + _PARITY_WORDS))],
                 ["id", "text_key", "n_shingles", "node", "check", "bands", "bits"])
 
 
@@ -128,9 +134,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("node", "text"))
     sets = texts.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
 
-    differing = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BANDS * BAND_ROWS // 64)), F.lit(0))
-    alike = (differing <= MOST_DIFFERING_BITS) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    side = lambda x: classes.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits"))
+    parts = [f"bits{i}" for i in range(_MINIMA_WORDS + _PARITY_WORDS)]
+    classes = classes.select("node", "source", "n", *(F.col("bits")[i].alias(x) for i, x in enumerate(parts)))
+    differing = lambda some: sum((F.bit_count(F.col(f"a_{x}").bitwiseXOR(F.col(f"b_{x}"))) for x in some), F.lit(0))
+    # Sets of similarity p differ in at most (1 - p) / (1 + p) of both sizes together.
+    alike = ((differing(parts[:_MINIMA_WORDS]) <= MOST_DIFFERING_BITS)
+             & ((100 + percent) * differing(parts[_MINIMA_WORDS:]) <= (100 - percent) * (F.col("a_n") + F.col("b_n"))))
+    side = lambda x: classes.select(F.col("node").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("n", *parts)))
     to_pivot = (members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
                 .join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b"))
     links = _confirmed(to_pivot, sets, percent).checkpoint()
@@ -138,8 +148,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = connected_components(links)
     placed = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    left = (placed.join(open_bands, "band").join(classes.select("node", "n", "bits"), "node")).checkpoint()
-    one, two = (left.select("band", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "component", "n", "bits"))) for x in "ab")
+    left = placed.join(open_bands, "band").join(classes.drop("source"), "node").checkpoint()
+    # Many comparisons come from few bytes, so the number of partitions is fixed here.
+    left = left.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "band")
+    one, two = (left.select("band", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "component", "n", *parts))) for x in "ab")
     rest = (one.join(two, "band").where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & alike)
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
     found = connected_components(links.unionByName(_confirmed(rest, sets, percent)))
