@@ -51,7 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BYTE_BASE) -> np.ndarray:
     """Polynomial hashes of ``values[start:end]``, from running sums."""
     up, down = _power_tables(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -83,13 +83,13 @@ class Words:
     @property
     def hashes(self) -> np.ndarray:
         if self._hashes is None:
-            self._hashes = _range_hashes(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends, _BYTE_BASE)
+            self._hashes = range_hashes(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
         return self._hashes
 
     def sequences(self, starts: np.ndarray, ends: np.ndarray, second: bool = False) -> np.ndarray:
         """Hashes of the word sequences ``[start, end)``; ``second`` gives an independent hash."""
-        return _range_hashes(self.hashes | np.uint64(1), starts, ends, _SECOND_BASE) if second else \
-            _range_hashes(self.hashes, starts, ends, _WORD_BASE)
+        return range_hashes(self.hashes | np.uint64(1), starts, ends, _SECOND_BASE) if second else \
+            range_hashes(self.hashes, starts, ends, _WORD_BASE)
 
     def windows(self, size: int, second: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of all windows of ``size`` words inside one text."""
@@ -101,6 +101,19 @@ class Words:
         return self.data[self.bounds[i]:self.bounds[i + 1]].tobytes()
 
 
+def repeated(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items of texts: is an equal item found again in the same text, and before this one?"""
+    key = mix(hashes + owner.astype(np.uint64) * np.uint64(_SECOND_BASE))
+    _, first, inverse, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    return counts[inverse] > 1, first[inverse] != np.arange(len(key))
+
+
+def covered(at: np.ndarray, size: int, n: int) -> np.ndarray:
+    """Which of n words lie in a window of ``size`` words that starts at one of ``at``."""
+    change = np.bincount(at, minlength=n + 1) - np.bincount(at + size, minlength=n + 1)
+    return np.cumsum(change)[:n] > 0
+
+
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Rows ``lo:hi`` of a string column with their bytes and text boundaries; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
