@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +64,16 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, hi, words in word_blocks(batch.column("text")):
-            for i in range(hi - lo):
-                for p in batch.column("paths")[lo + i].as_py():
-                    at = words.first[i] + np.arange(p["first"], p["last"] + 1)
-                    one, two = (words.sequences(at, at + PASSAGE_WORDS, second).view(np.int64) for second in (False, True))
-                    n = len(at)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, p["path"])), pa.array(np.arange(n, dtype=np.int32)), pa.array(one), pa.array(two), pa.array(np.full(n, p["n"]))],
-                        ["path", "offset", "one", "two", "n"])
+            own = batch.column("paths").slice(lo, hi - lo)
+            path, first, last, n = (pc.struct_field(own.flatten(), f).to_numpy() for f in ("path", "first", "last", "n"))
+            length = last - first + 1
+            offset = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+            begin = np.repeat(words.first[:-1], pc.list_value_length(own).to_numpy()) + first
+            at = np.repeat(begin, length) + offset
+            one, two = (words.sequences(at, at + PASSAGE_WORDS, second).view(np.int64) for second in (False, True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(path, length)), pa.array(offset.astype(np.int32)), pa.array(one), pa.array(two), pa.array(np.repeat(n, length))],
+                ["path", "offset", "one", "two", "n"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
