@@ -115,8 +115,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     straight = found.where("NOT branches").select("text_key", F.sequence("first", "last").alias("windows"))
     sources = (found.where("branches").groupBy("path").agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "first", "last")).alias("at"))
                .groupBy(F.col("at.text_key").alias("text_key")).agg(F.collect_list(F.struct("path", "at.first", "at.last", "n")).alias("paths")))
-    windows = (rows.select("text_key", "text").join(sources, "text_key").dropDuplicates(["text_key"])
-               .mapInArrow(_windows, "path long, offset int, one long, two long, n long").checkpoint())
+    # With the columns of the last join, so that both read one shuffle of the texts.
+    windows = (rows.join(sources, "text_key").dropDuplicates(["text_key"])
+               .mapInArrow(_windows, "path long, offset int, one long, two long, n long"))
     twice = windows.groupBy("one", "two").agg(F.sum("n").alias("total")).where("total > 1").select("one", "two")
     offsets = windows.join(twice, ["one", "two"]).groupBy("path").agg(F.collect_set("offset").alias("offsets"))
     branched = (found.where("branches").join(offsets, "path")
