@@ -170,11 +170,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Of rows repeated with the same id and text one stays.
     """
-    kept = near_duplicates(docs, id_col, text_col, percent).where("kept").select(
-        F.col("id").alias("_kept_id"), F.col("text_key").alias("_kept_text")).distinct()
-    keyed = docs.withColumns({"_row_id": F.col(id_col).cast("long"), "_row_text": F.xxhash64(F.col(text_col))})
-    same = F.col("_row_id").eqNullSafe(F.col("_kept_id")) & (F.col("_row_text") == F.col("_kept_text"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_row_id", "_row_text"]).drop("_row_id", "_row_text")
+    kept = near_duplicates(docs, id_col, text_col, percent).where("kept").select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_text")).distinct()
+    packed = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_text"))
+    return packed.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("doc.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

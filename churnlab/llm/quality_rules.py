@@ -106,9 +106,12 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``chars_col``, where ``docs`` has it, is set anew for changed texts.
     """
     verdicts = (quality_rules(docs, id_col, text_col, host_col).where("kept")
-                .select(F.col("host").alias("_host"), F.col("text_key").alias("_text"), F.col("boilerplate").alias("_lines")).dropDuplicates(["_host", "_text"]))
-    same = F.col(host_col).cast("string").eqNullSafe(F.col("_host")) & (F.xxhash64(F.col(text_col)) == F.col("_text"))
-    passed = docs.join(verdicts, same).select(*(docs[c] for c in docs.columns), "_lines")
+                .select(F.col("host").alias("kept_host"), F.col("text_key").alias("kept_text"), "boilerplate").dropDuplicates(["kept_host", "kept_text"]))
+    packed = docs.select(F.struct("*").alias("doc"), F.col(host_col).cast("string").alias("host"), F.xxhash64(F.col(text_col)).alias("text_key"))
+    passed = packed.join(verdicts, F.col("host").eqNullSafe(F.col("kept_host")) & (F.col("text_key") == F.col("kept_text")))
+    extra = "boilerplate"
+    while extra in docs.columns:
+        extra += "_"
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,19 +121,19 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 first = np.searchsorted(lines.owner, np.arange(len(bounds)))
                 for i in range(len(bounds) - 1):
                     own = slice(first[i], first[i + 1])
-                    drop = np.isin(lines.hashes[own].view(np.int64), batch.column("_lines")[lo + i].values.to_numpy())
+                    drop = np.isin(lines.hashes[own].view(np.int64), batch.column(extra)[lo + i].values.to_numpy())
                     keep = np.ones(bounds[i + 1] - bounds[i], bool)
                     for a, b in zip(lines.starts[own][drop], lines.ends[own][drop]):
                         keep[a - bounds[i]:b - bounds[i]] = False
                     texts.append(data[bounds[i]:bounds[i + 1]][keep].tobytes().decode())
             names = batch.schema.names
-            yield batch.set_column(names.index(text_col), text_col, pa.array(texts, pa.string())).select([c for c in names if c != "_lines"])
+            yield batch.set_column(names.index(text_col), text_col, pa.array(texts, pa.string())).select([c for c in names if c != extra])
 
     schema = StructType(docs.schema.fields)
-    changed = passed.where("_lines IS NOT NULL").mapInArrow(without, schema)
+    changed = passed.where("boilerplate IS NOT NULL").select("doc.*", F.col("boilerplate").alias(extra)).mapInArrow(without, schema)
     if chars_col in docs.columns:
         changed = changed.withColumn(chars_col, F.length(text_col).cast(docs.schema[chars_col].dataType))
-    return passed.where("_lines IS NULL").drop("_lines").unionByName(changed)
+    return passed.where("boilerplate IS NULL").select("doc.*").unionByName(changed)
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,10 +101,12 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     storage_root(docs.sparkSession)
     text, place = F.col(text_col), _order(F.col(id_col), F.col(text_col))
     sized = docs.select(F.col(source_col).alias("source"), _size(text).alias("size"), place.alias("place")).checkpoint()
-    take = plan(sized, weights, share, most).select(F.col("name").alias("_name"), F.col("repeats").alias("_repeats"), F.col("threshold").alias("_threshold"))
-    copies = F.col("_repeats") + (place <= F.col("_threshold")).cast("long")
-    return (docs.join(take, F.col(source_col).eqNullSafe(F.col("_name"))).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-            .select(*(docs[c] for c in docs.columns)))
+    take = plan(sized, weights, share, most)
+    copies = F.col("repeats") + (F.col("place") <= F.col("threshold")).cast("long")
+    # The documents' own columns stay packed, so that none clashes with the plan's.
+    packed = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), place.alias("place"))
+    return (packed.join(take, F.col("source").eqNullSafe(F.col("name")))
+            .select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("doc.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
