@@ -23,9 +23,12 @@ def _cell_sql(x: str) -> str:
     return f"(CASE WHEN {v} = '' OR {v} IN ({tokens}) THEN NULL ELSE {v} END)"
 
 
+# A field with the comma before it, as in ``churnlab.sources.extract``.
+_FIELD_SQL = r',("(?:[^"]|"")*"|[^,]*)'
+
 # Lines split into fields and classified against their file's header.
 _CLASSIFIED = f"""
-WITH l AS (SELECT file_name, line_no, line, regexp_extract_all(line, '{E.FIELD}', 1) AS f FROM extract_lines),
+WITH l AS (SELECT file_name, line_no, line, regexp_extract_all(',' || line, '{_FIELD_SQL}', 1) AS f FROM extract_lines),
 h AS (SELECT file_name, f AS hf FROM l WHERE line_no = 1),
 c AS (SELECT l.file_name, l.line_no, l.f, list_transform(h.hf, lambda x: {_cell_sql('x')}) AS names,
              CASE WHEN l.line_no = 1 THEN 'header' WHEN regexp_full_match(l.line, '\\s*') THEN 'blank'
@@ -60,11 +63,13 @@ EXTRACT_CSV_INGEST_SQL = _CLASSIFIED + "\nSELECT file_name, line_no, " + ", ".jo
 def ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Ingest the files of ``lines`` not ingested before into ``out_dir``.
 
-    Each run writes its typed rows, its quarantined lines and, last, its list
-    of files under ``batch=<n>``; the file list is the commit. Files already
-    listed by a committed batch are skipped, so a rerun, or a restart after a
-    run died part-way, ingests no file twice. The column types of the first
-    batch are kept for later ones. Returns all committed typed rows.
+    Each run writes its rows, what its cells say about the columns' types, its
+    quarantined lines and, last, its list of files under ``batch=<n>``; the
+    file list is the commit. Files already listed by a committed batch are
+    skipped, so a rerun, or a restart after a run died part-way, ingests no
+    file twice. Cells are stored as text and typed when read, by all committed
+    batches together, so a later file can widen a column or add one. Returns
+    all committed rows, typed.
     """
     ledger = f"{out_dir}/ledger"
     done = committed_batches(spark, ledger)
@@ -73,33 +78,25 @@ def ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
         lines = lines.join(seen.distinct(), "file_name", "left_anti")
     new_files = lines.select("file_name").distinct()
     if new_files.limit(1).count():
-        batch = max(any_batches(spark, ledger) + any_batches(spark, f"{out_dir}/typed") + [-1]) + 1
+        batch = max(any_batches(spark, ledger) + any_batches(spark, f"{out_dir}/rows") + [-1]) + 1
         rows, columns = E.parse_lines(lines)
         rows = rows.checkpoint()
-        valid = rows.where(F.col("status") == "valid")
-        if done:
-            first = spark.read.parquet(f"{out_dir}/typed/batch={done[0]}")
-            types = {f.name: f.dataType.simpleString() for f in first.schema.fields
-                     if f.name not in ("file_name", "line_no")}
-            for c in columns:
-                types.setdefault(c, "string")
-            valid = valid.select("file_name", "line_no", *[
-                F.col(f"`{c}`") if c in columns else F.lit(None).cast("string").alias(c) for c in types])
-        else:
-            types = E.infer_types(valid, columns)
-        E.typed(valid, types).write.mode("overwrite").parquet(f"{out_dir}/typed/batch={batch}")
+        valid = rows.where(F.col("status") == "valid").select("file_name", "line_no", *[F.col(f"`{c}`") for c in columns])
+        valid.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch}")
+        E.type_flags(valid, columns).write.mode("overwrite").parquet(f"{out_dir}/types/batch={batch}")
         E.quarantined(rows).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch}")
         new_files.write.mode("overwrite").parquet(f"{ledger}/batch={batch}")
-    return read_ingested(spark, out_dir, "typed")
+    return E.typed(read_ingested(spark, out_dir, "rows"), E.column_types(read_ingested(spark, out_dir, "types")))
 
 
 def read_ingested(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
+    """All committed batches of ``rows``, ``types`` or ``quarantine``; a column that a batch lacks is null there."""
     batches = committed_batches(spark, f"{out_dir}/ledger")
-    return spark.read.parquet(*[f"{out_dir}/{part}/batch={b}" for b in batches])
+    return spark.read.option("mergeSchema", True).parquet(*[f"{out_dir}/{part}/batch={b}" for b in batches])
 
 
 def _ingest_dir(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, data_dir, f"extract_ingest-{__version__}")
+    return output_path(spark, data_dir, f"extract_rows-{__version__}")
 
 
 def extract_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlab.sources.extract import cell, infer_types, typed
+from churnlab.sources.extract import infer_types, missing_to_null, typed
 
 _CORRUPT = "_corrupt_record"
 
@@ -49,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
            .option("nullValue", None).option("emptyValue", "").csv(path))
     raw = raw.checkpoint()
     good = raw.where(F.col(_CORRUPT).isNull()).select(
-        *[cell(F.col(f"`{n}`")).alias(n) for n in names])
+        *[missing_to_null(F.col(f"`{n}`")).alias(n) for n in names])
     if schema is not None:
         types = {f.name: f.dataType.simpleString() for f in schema.fields}
     else:

@@ -10,7 +10,8 @@ text); line 1 of a file is its header. Parsing is a set of column expressions:
 * a field that is empty or a missing-value token becomes null;
 * each column's type is inferred over all valid lines: bigint if every value is
   an integer, else double if every value is a decimal number, else boolean if
-  every value is True or False, else string.
+  every value is True or False, else string. Integers too long for a bigint
+  stay text, so no digit is lost.
 
 Lines are matched to their file's header by a join on the file name; the
 header table has one row per file.
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                   "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-INTEGER = r"^-?[0-9]{1,18}$"
+# A field with the comma before it; a line is read with one comma put in front.
+# Possessive, so a quoted field of any length is matched without backtracking.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+INTEGER = r"^-?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOOLEAN = r"^(True|False)$"
 BLANK = r"^\s*$"
@@ -35,14 +38,19 @@ BLANK = r"^\s*$"
 
 def split_fields(line: Column) -> Column:
     """Raw fields of a CSV line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
 
 
 def cell(raw: Column) -> Column:
     """A parsed cell: unquoted, with empty text and missing tokens as null."""
     v = F.when(raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2),
-               F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')).otherwise(raw)
-    return F.when((v == "") | v.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(v)
+               F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))).otherwise(raw)
+    return missing_to_null(v)
+
+
+def missing_to_null(value: Column) -> Column:
+    """Empty text and missing tokens as null."""
+    return F.when((value == "") | value.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -81,20 +89,30 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     return out.unionByName(head), columns
 
 
-def infer_types(valid: DataFrame, columns: list[str]) -> dict[str, str]:
-    """bigint, double, boolean or string per column, over all non-null cells."""
-    aggs = []
+def type_flags(valid: DataFrame, columns: list[str]) -> DataFrame:
+    """For each column, whether all of its non-null cells are integers, fit a
+    bigint, are decimal numbers and are booleans. Flags of several batches of
+    lines combine by "and"."""
+    flags = []
     for i, c in enumerate(columns):
         v = F.col(f"`{c}`")
-        aggs += [F.coalesce(F.bool_and(v.rlike(INTEGER)), F.lit(True)).alias(f"i{i}"),
-                 F.coalesce(F.bool_and(v.rlike(DECIMAL)), F.lit(True)).alias(f"d{i}"),
-                 F.coalesce(F.bool_and(v.rlike(BOOLEAN)), F.lit(True)).alias(f"b{i}")]
-    row = valid.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(columns):
-        out[c] = ("bigint" if row[f"i{i}"] else "double" if row[f"d{i}"]
-                  else "boolean" if row[f"b{i}"] else "string")
-    return out
+        every = lambda test: F.coalesce(F.bool_and(test), F.lit(True))
+        flags.append(F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"), every(v.rlike(INTEGER)).alias("integers"),
+                              every(v.isNull() | v.try_cast("bigint").isNotNull()).alias("fit"),
+                              every(v.rlike(DECIMAL)).alias("decimals"), every(v.rlike(BOOLEAN)).alias("booleans")))
+    return valid.agg(F.array(*flags).alias("flags")).select(F.inline("flags"))
+
+
+def column_types(flags: DataFrame) -> dict[str, str]:
+    """bigint, double, boolean or string for each column of ``type_flags``."""
+    found = flags.groupBy("column").agg(F.min("position").alias("position"), *(F.bool_and(x).alias(x) for x in ("integers", "fit", "decimals", "booleans")))
+    return {r["column"]: "bigint" if r["integers"] and r["fit"] else "string" if r["integers"] else "double" if r["decimals"]
+            else "boolean" if r["booleans"] else "string" for r in sorted(found.collect(), key=lambda r: (r["position"], r["column"]))}
+
+
+def infer_types(valid: DataFrame, columns: list[str]) -> dict[str, str]:
+    """The type of each column over all non-null cells."""
+    return column_types(type_flags(valid, columns))
 
 
 def typed(valid: DataFrame, types: dict[str, str]) -> DataFrame:

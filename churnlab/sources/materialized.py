@@ -24,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    _, fs, jpath = _fs(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Digest of the files below ``path``: relative name, length, modification time."""
     _, fs, jpath = _fs(spark, path)

@@ -75,3 +75,22 @@ def test_ingest_and_report_match_sql(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert_same(X.extract_csv_ingest(spark, d), duckdb_result(d, X.EXTRACT_CSV_INGEST_SQL))
         assert_same(X.extract_quality_report(spark, d), duckdb_result(d, X.EXTRACT_QUALITY_REPORT_SQL))
+
+
+def test_fields_at_the_edges_and_of_any_length(spark):
+    long = "a,b" * 70_000
+    lines = ["a,b,c", ",x,", f'"{long}",1,2', '"say ""hi"", now",,"""q"""']
+    rows, _ = E.parse_lines(_lines(spark, {"a.csv": lines}))
+    got = {r["line_no"]: (r["status"], r["a"], r["b"], r["c"]) for r in rows.collect()}
+    assert got[2] == ("valid", None, "x", None) and got[3] == ("valid", long, "1", "2")
+    assert got[4] == ("valid", 'say "hi", now', None, '"q"')
+
+
+def test_later_files_widen_and_add_columns(spark):
+    out = tempfile.mkdtemp(prefix="ingest-", dir=spark.conf.get("spark.checkpoint.dir"))
+    first = {"a.csv": ["n,big", "1,1234567890123456789", "2,5"]}
+    table = X.ingest(spark, _lines(spark, first), out)
+    assert dict(table.dtypes)["n"] == "bigint" and {r.big for r in table.collect()} == {1234567890123456789, 5}
+    table = X.ingest(spark, _lines(spark, first | {"b.csv": ["n,big,new", "7.5,12345678901234567890,x"]}), out)
+    got = {(r.file_name, r.line_no): (r.n, r.big, r.new) for r in table.collect()}
+    assert got == {("a.csv", 2): (1.0, "1234567890123456789", None), ("a.csv", 3): (2.0, "5", None), ("b.csv", 2): (7.5, "12345678901234567890", "x")}

@@ -4,7 +4,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnlab.plans import profiles, reports, snapshot
+from churnlab.plans import profiles, reports, snapshot, streams
 from churnlab.sources.versioned import VersionedTable
 from churnlab.streaming import records as S
 from tests.oracle import assert_same, duckdb_result
@@ -54,3 +54,12 @@ def test_stream_null_counts_restart_equals_batch(spark, odd_dir):
     cols = spark.read.parquet(os.path.join(odd_dir, "customer_records.parquet")).columns
     got = S.missing_table(VersionedTable(spark, f"{out}/totals").read(), cols)
     assert_same(got, duckdb_result(odd_dir, profiles.NULL_COUNTS_SQL))
+
+
+def test_streams_read_a_table_of_part_files(spark, odd_dir):
+    folder = _scratch(spark, "parts-")
+    spark.read.parquet(os.path.join(odd_dir, "customer_records.parquet")).repartition(3).write.parquet(f"{folder}/customer_records.parquet")
+    for job, sql in ((streams.customer_records_stream_upsert, snapshot.CURRENT_SNAPSHOT_SQL), (streams.stream_monthly_exits, reports.MONTHLY_EXITS_SQL),
+                     (streams.stream_null_counts, profiles.NULL_COUNTS_SQL)):
+        for _ in range(2):
+            assert_same(job(spark, folder), duckdb_result(odd_dir, sql))
