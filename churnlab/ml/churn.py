@@ -38,6 +38,8 @@ LABEL = "churn"
 # Snapshot columns the pipeline reads.
 INPUT = ["gender", *NUMERIC, LABEL]
 KEY = "customer_id"
+# Labelled customers that a model is fitted on; tests and scores cover all rows.
+MAX_FIT_ROWS = 500_000
 # Depth used for "unlimited": MLlib grows trees at most 30 levels deep.
 MAX_DEPTH = 30
 
@@ -88,11 +90,17 @@ def pipeline(classifier) -> Pipeline:
     return Pipeline(stages=preparation() + [classifier])
 
 
-def for_fitting(df: DataFrame) -> DataFrame:
-    """Clustering by key into one partition per available core, sorted within
-    partitions, so a fit with the same seed on the same cluster shape is
-    repeatable however the rows arrived. Tree learners make one pass per
-    level over these partitions."""
+def for_fitting(df: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """At most about ``max_fit_rows`` rows, chosen by a hash of the key, clustered
+    by key into one partition per available core and sorted within partitions.
+
+    Unpruned trees grow with the rows they are fitted on, and the driver and
+    every task hold all trees, so the bound keeps models the same size however
+    many customers there are. A fit with the same seed on the same cluster
+    shape is repeatable however the rows arrived."""
+    share = max_fit_rows / max(max_fit_rows, df.count())
+    if share < 1:
+        df = df.where(F.pmod(F.xxhash64(KEY), F.lit(1 << 40)) < int(share * (1 << 40)))
     parts = max(1, int(df.sparkSession.sparkContext.defaultParallelism))
     return df.repartition(parts, KEY).sortWithinPartitions(KEY)
 

@@ -280,7 +280,9 @@ def drop_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features ranked by ANOVA F against churn after a variance floor; best five kept."""
-    table = X.impute_mean(churn_model_table(spark, data_dir), MODEL_FEATURES)
+    coded = X.label_encode(snapshot(spark, data_dir, _MODEL_INPUT), "gender", "gender_code", replace=True)
+    # Means over all current customers fill the gaps; only then do unlabelled ones go.
+    table = X.impute_mean(coded, MODEL_FEATURES).where(F.col(LABEL).isNotNull())
     return X.select_by_f_score(table, MODEL_FEATURES, LABEL, 5)
 
 

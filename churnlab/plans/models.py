@@ -39,12 +39,17 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     is stored once per version of the records files and every model job reads
     the same rows."""
     base = output_path(spark, data_dir, f"split-{__version__}",
-                       fingerprint(spark, table_path(data_dir, "customer_records")),
+                       _records(spark, data_dir),
                        f"share-{TEST_SHARE}-seed-{SPLIT_SEED}")
     return materialized(spark, base, lambda: train_test_split(
         C.labelled(snapshot(spark, data_dir, C.INPUT)), C.KEY, TEST_SHARE, SPLIT_SEED))
 
 
+def _records(spark: SparkSession, data_dir: str) -> str:
+    """Names the version of the records files that a model was fitted on."""
+    return fingerprint(spark, table_path(data_dir, "customer_records"))
+
+
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_path(spark, data_dir, "models", f"{name}-{__version__}")
 
@@ -62,33 +67,45 @@ def _model_versions(spark: SparkSession, base: str) -> list[int]:
             if _exists(spark, f"{base}/v={v}")]
 
 
-def save_model(spark: SparkSession, model: PipelineModel, base: str) -> str:
-    """Save as the next numbered version below ``base``; nothing is overwritten."""
+def save_model(spark: SparkSession, model: PipelineModel, base: str, records: str = "") -> str:
+    """Save as the next numbered version below ``base``, with the version of the
+    records it was fitted on; nothing is overwritten."""
     taken = VersionedTable(spark, base).numbered("v=", committed=False)
-    path = f"{base}/v={(max(taken) + 1) if taken else 0}"
-    model.write().save(path)
-    return path
+    version = (max(taken) + 1) if taken else 0
+    spark.createDataFrame([(version, records)], "version int, records string").write.parquet(f"{base}/fitted_on/v={version}")
+    model.write().save(f"{base}/v={version}")
+    return f"{base}/v={version}"
 
 
-def load_latest(spark: SparkSession, base: str) -> PipelineModel | None:
+def load_latest(spark: SparkSession, base: str, records: str | None = None) -> PipelineModel | None:
+    """The latest complete model below ``base``, or the latest fitted on ``records``."""
     versions = _model_versions(spark, base)
+    if versions and records is not None:
+        fitted = spark.read.parquet(*[f"{base}/fitted_on/v={v}" for v in versions]).where(F.col("records") == records)
+        versions = sorted(r["version"] for r in fitted.collect())
     return PipelineModel.load(f"{base}/v={versions[-1]}") if versions else None
 
 
 def _fit_and_save(spark, data_dir, name, classifier, train: DataFrame) -> PipelineModel:
     model = C.pipeline(classifier).fit(C.for_fitting(train))
-    save_model(spark, model, _model_dir(spark, data_dir, name))
+    save_model(spark, model, _model_dir(spark, data_dir, name), _records(spark, data_dir))
     return model
 
 
 def churn_forest(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> PipelineModel:
-    """The latest saved churn forest pipeline, trained and saved first if absent."""
-    saved = load_latest(spark, _model_dir(spark, data_dir, "churn_forest"))
+    """A saved churn forest pipeline, trained and saved first if absent.
+
+    Scoring takes the latest one. An evaluation passes its ``split`` and gets
+    the latest one fitted on the same version of the records, so that no test
+    customer was among its training rows."""
+    base = _model_dir(spark, data_dir, "churn_forest")
+    records = None if split is None else _records(spark, data_dir)
+    saved = load_latest(spark, base, records)
     if saved is not None:
         return saved
     split = split if split is not None else split_rows(spark, data_dir)
-    return _fit_and_save(spark, data_dir, "churn_forest", C.forest(),
-                         split.where(F.col("split") == "train"))
+    _fit_and_save(spark, data_dir, "churn_forest", C.forest(), split.where(F.col("split") == "train"))
+    return load_latest(spark, base, records)
 
 
 def _report(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -138,11 +155,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted pipeline to a new folder, read it back, and compare the
-    two copies' predictions on every test customer."""
+    """Fit the pipeline, save it to a new folder, read it back, and compare the
+    predictions of the model before saving with those of the reloaded one on
+    every test customer."""
     split = split_rows(spark, data_dir)
-    model = churn_forest(spark, data_dir, split)
-    path = save_model(spark, model, output_path(spark, data_dir, "model_roundtrip", "churn_forest"))
+    model = C.pipeline(C.forest()).fit(C.for_fitting(split.where(F.col("split") == "train")))
+    path = save_model(spark, model, output_path(spark, data_dir, "model_roundtrip", "churn_forest"), _records(spark, data_dir))
     reloaded = PipelineModel.load(path)
     test = split.where(F.col("split") == "test")
     a = C.predictions(model, test).select(C.KEY, F.col("prediction").alias("original"))
@@ -173,10 +191,11 @@ def _tune(spark, data_dir, candidates, name) -> DataFrame:
     split = split_rows(spark, data_dir)
     train = stratified_folds(split.where(F.col("split") == "train"), C.KEY, C.LABEL, 3, FOLD_SEED)
     score, best = C.cross_validate(train, candidates)
-    save_model(spark, best, _model_dir(spark, data_dir, name))
+    records = _records(spark, data_dir)
+    save_model(spark, best, _model_dir(spark, data_dir, name), records)
     test = split.where(F.col("split") == "test")
-    publish(C.predictions(best, test), output_path(spark, data_dir, name, "test_predictions"))
-    return publish(_grid_rows(spark, candidates, score), output_path(spark, data_dir, name, "scores"))
+    publish(C.predictions(best, test), output_path(spark, data_dir, name, records, "test_predictions"))
+    return publish(_grid_rows(spark, candidates, score), output_path(spark, data_dir, name, records, "scores"))
 
 
 def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +207,7 @@ def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning grid-search candidate (highest accuracy, lower number on a tie)."""
-    scores = VersionedTable(spark, output_path(spark, data_dir, "churn_grid_search", "scores")).read()
+    scores = VersionedTable(spark, output_path(spark, data_dir, "churn_grid_search", _records(spark, data_dir), "scores")).read()
     if scores is None:
         scores = churn_grid_search(spark, data_dir)
     return scores.where(F.col("rank") == 1).select("candidate", "max_depth", "num_trees", "mean_accuracy")
@@ -228,7 +247,7 @@ def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_or_fitted(spark, data_dir, name, classifier, split: DataFrame) -> PipelineModel:
-    saved = load_latest(spark, _model_dir(spark, data_dir, name))
+    saved = load_latest(spark, _model_dir(spark, data_dir, name), _records(spark, data_dir))
     if saved is not None:
         return saved
     return _fit_and_save(spark, data_dir, name, classifier, split.where(F.col("split") == "train"))

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import nan_to_null
-from churnlab.functions.quantiles import approx_quantiles
-from churnlab.functions.columns import long_form
 from churnlab.operators import reports as R
 from churnlab.plans.columns import PROFILED
 from churnlab.plans.snapshot import CURRENT_SNAPSHOT_SQL, snapshot
@@ -103,9 +101,9 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     records = customer_records(spark, data_dir)
     vals = {c: (nan_to_null(F.col(c)) if c in ("balance", "salary") else F.col(c)).cast("double")
             for c in PROFILED}
-    q = approx_quantiles(long_form(records, [], vals), ["column"], "value",
-                         {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return q.select("column", F.col("n").alias("count"), "q1", "median", "q3")
+    row = lambda c, v: F.struct(F.lit(c).alias("column"), F.count(v).alias("count"), F.percentile_approx(v, [0.25, 0.5, 0.75], 10000).alias("q"))
+    found = records.agg(F.array(*[row(c, v) for c, v in vals.items()]).alias("rows")).select(F.inline("rows"))
+    return found.select("column", "count", *[F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
 
 
 def approx_customers_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:

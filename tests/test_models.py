@@ -89,3 +89,33 @@ def test_saved_pipeline_loads_in_a_new_process(spark, odd_dir, tmp_path):
                          timeout=600, check=True).stdout.strip().splitlines()[-1]
     there = {int(k): v for k, v in json.loads(out).items()}
     assert there == here
+
+
+def test_an_evaluation_never_gets_a_model_of_other_records(spark, odd_dir, tmp_path):
+    train = M.split_rows(spark, odd_dir).where(F.col("split") == "train")
+    model = C.pipeline(C.logistic_regression()).fit(C.for_fitting(train))
+    base = f"{spark.conf.get('spark.checkpoint.dir')}/{tmp_path.name}"
+    M.save_model(spark, model, base, "january")
+    M.save_model(spark, model, base, "february")
+    assert M.load_latest(spark, base, "march") is None
+    assert M.load_latest(spark, base, "january") is not None and M.load_latest(spark, base) is not None
+
+
+def test_fitting_rows_are_bounded_and_the_same_each_time(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", C.KEY)
+    some = {r[0] for r in C.for_fitting(rows, 1000).collect()}
+    assert 850 < len(some) < 1150 and some == {r[0] for r in C.for_fitting(rows.repartition(3), 1000).collect()}
+    assert C.for_fitting(rows, 20_000).count() == 20_000
+
+
+def test_searches_rank_their_candidates(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(C, "GRID_DEPTHS", [None, 3, 30])
+    monkeypatch.setattr(C, "GRID_TREES", [2, 4])
+    rows = M.churn_grid_search(spark, odd_dir).orderBy("candidate").collect()
+    assert [(r.candidate, r.max_depth, r.num_trees) for r in rows] == [(1, None, 2), (2, None, 4), (3, 3, 2), (4, 3, 4), (5, 30, 2), (6, 30, 4)]
+    assert rows[0].mean_accuracy == rows[4].mean_accuracy and rows[0].rank < rows[4].rank
+    assert [r.candidate for r in sorted(rows, key=lambda r: r.rank)] == [r.candidate for r in sorted(rows, key=lambda r: (-r.mean_accuracy, r.candidate))]
+    best = M.best_params(spark, odd_dir).collect()
+    assert [tuple(r) for r in best] == [(r.candidate, r.max_depth, r.num_trees, r.mean_accuracy) for r in rows if r.rank == 1]
+    drawn = M.random_search(spark, odd_dir).collect()
+    assert sorted(r.candidate for r in drawn) == [1, 2, 3, 4, 5, 6]

@@ -1,6 +1,11 @@
+import os
+import tempfile
+
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from churnlab.plans import reports
 from tests.oracle import assert_same, duckdb_result
 
@@ -55,3 +60,11 @@ def test_branch_report_reads_only_its_columns(spark, small_dir):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     snapshot_scan = [s for s in schemas if "churn" in s]
     assert snapshot_scan and all("surname" not in s and "salary" not in s for s in snapshot_scan)
+
+
+def test_approx_quartiles_keep_a_column_without_values(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="empty-", dir=spark.conf.get("spark.checkpoint.dir"))
+    records = spark.read.parquet(os.path.join(odd_dir, "customer_records.parquet"))
+    records.withColumn("age", F.lit(None).cast("int")).write.parquet(f"{folder}/customer_records.parquet")
+    got = {r["column"]: r for r in reports.approx_quartiles(spark, folder).collect()}
+    assert got["age"]["count"] == 0 and got["age"]["median"] is None and got["salary"]["median"] > 0
