@@ -5,12 +5,14 @@ states are the pieces last written: reading a piece's characters writes its id.
 A step from one piece to the next weighs nothing if the model, given both
 pieces' text alone, would write the same two, and infinity if it would merge
 across them. In the tropical semiring the path of finite weight is unique, and
-it is the model's own encoding. A worker composes each distinct word once, as no piece
-reaches over the start of a word, and words share the paths of their beginnings.
+it is the model's own encoding. No piece reaches over the start of a word, so a
+worker composes each distinct word once and remembers it for its later tasks.
+Words also share the paths of their beginnings.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -27,6 +29,8 @@ from churnlab.llm.words import lists
 SPACE = "▁"
 #: Words and pairs of pieces that a worker remembers; beyond that it starts anew.
 REMEMBERED = 600_000
+#: Words share the paths of beginnings up to this many characters.
+SHARED = 32
 
 
 class PieceTransducer:
@@ -68,44 +72,45 @@ class PieceTransducer:
             edge -= at < edge
         return one + two not in self.score
 
-    def _last(self, text: str) -> int:
-        """The piece that ends the path of finite weight over ``text``, whose beginnings are known; -1 for the byte fallback."""
-        for i in range(max(0, len(text) - self.longest), len(text)):
-            piece = self.ids.get(text[i:])
-            if piece is None:
-                continue
-            before = self.ends[text[:i]] if i else -1
-            if before < 0:
-                return piece
-            free = self.steps.get(before << 32 | piece)
-            if free is None:
-                free = self.steps[before << 32 | piece] = self._joins(self.pieces[before], self.pieces[piece])
-            if free:
-                return piece
-        return -1
-
     def _compose(self, word: str) -> bytes:
         """Ids of the shortest path over one word."""
+        known, steps, ends, out = self.ids.get, self.steps, self.ends, []
         cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.inner), len(word)]
-        out: list[int] = []
         for start, end in zip(cuts[-2::-1], cuts[:0:-1]):
             part = word[start:end]
-            known = len(part)
-            while known and part[:known] not in self.ends:
-                known -= 1
-            for n in range(known + 1, len(part) + 1):
-                self.ends[part[:n]] = self._last(part[:n])
-            while part:
-                piece = self.ends[part]
-                if piece >= 0:
-                    out.append(piece)
-                    part = part[:-len(self.pieces[piece])]
+            # The piece that ends the path of finite weight over the first n characters; -1 for the byte fallback.
+            last = [-1] * (len(part) + 1)
+            for n in range(1, len(part) + 1):
+                begin = part[:n] if n <= SHARED else None
+                if begin in ends:
+                    last[n] = ends[begin]
+                    continue
+                for i in range(max(0, n - self.longest), n):
+                    piece = known(part[i:n])
+                    if piece is None:
+                        continue
+                    before = last[i]
+                    if before >= 0:
+                        free = steps.get(before << 32 | piece)
+                        if free is None:
+                            free = steps[before << 32 | piece] = self._joins(self.pieces[before], self.pieces[piece])
+                        if not free:
+                            continue
+                    last[n] = piece
+                    break
+                if begin:
+                    ends[begin] = last[n]
+            n = len(part)
+            while n:
+                if last[n] >= 0:
+                    out.append(last[n])
+                    n -= len(self.pieces[last[n]])
                 else:
-                    out += [self.bytes[b] for b in reversed(part[-1].encode())] if self.bytes else [self.unknown]
-                    part = part[:-1]
-        if len(self.ends) > 2 * REMEMBERED or len(self.steps) > 2 * REMEMBERED:
-            self.ends.clear()
-            self.steps.clear()
+                    out += [self.bytes[b] for b in reversed(part[n - 1].encode())] if self.bytes else [self.unknown]
+                    n -= 1
+        for memory in (steps, ends):
+            if len(memory) > 2 * REMEMBERED:
+                memory.clear()
         return np.array(out[::-1], np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
@@ -127,11 +132,17 @@ class PieceTransducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@functools.lru_cache(maxsize=1)
+def _transducer(model: bytes) -> PieceTransducer:
+    """One for all tasks of a worker process, with the words it remembers."""
+    return PieceTransducer(model)
+
+
 def _with_transducer(docs: DataFrame, model: bytes, work, schema: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(shared.value)
+        transducer = _transducer(shared.value)
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 yield work(transducer, batch.slice(i, 256))
