@@ -247,9 +247,11 @@ def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     long = df.select(F.explode(F.array_compact(F.array(*pairs))).alias("_p")).select("_p.*")
     stats = long.groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("n"), F.covar_samp("vx", "vy").alias("_c"),
-        F.stddev_samp("vx").alias("_sx"), F.stddev_samp("vy").alias("_sy"))
+        F.stddev_samp("vx").alias("_sx"), F.stddev_samp("vy").alias("_sy"),
+        ((F.min("vx") < F.max("vx")) & (F.min("vy") < F.max("vy"))).alias("_varies"))
     r = F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy"))
-    r = F.when(F.col("n") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # greatest and least skip nulls, so an undefined r must not reach them.
+    r = F.when(F.col("_varies") & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     names = df.sparkSession.createDataFrame(
         [(x, y, k) for k, (x, y) in enumerate((x, y) for i, x in enumerate(cols) for y in cols[i + 1:])],
         "x string, y string, _k int")
