@@ -90,9 +90,9 @@ def pipeline(classifier) -> Pipeline:
     return Pipeline(stages=preparation() + [classifier])
 
 
-def for_fitting(df: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+def for_fitting(df: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, order: tuple[str, ...] = (KEY,)) -> DataFrame:
     """At most about ``max_fit_rows`` rows, chosen by a hash of the key, clustered
-    by key into one partition per available core and sorted within partitions.
+    by key into one partition per available core and sorted by ``order`` within partitions.
 
     Unpruned trees grow with the rows they are fitted on, and the driver and
     every task hold all trees, so the bound keeps models the same size however
@@ -102,7 +102,7 @@ def for_fitting(df: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     if share < 1:
         df = df.where(F.pmod(F.xxhash64(KEY), F.lit(1 << 40)) < int(share * (1 << 40)))
     parts = max(1, int(df.sparkSession.sparkContext.defaultParallelism))
-    return df.repartition(parts, KEY).sortWithinPartitions(KEY)
+    return df.repartition(parts, KEY).sortWithinPartitions(*order)
 
 
 def labelled(snapshot: DataFrame) -> DataFrame:
