@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from churnlab.llm.words import lists
 
 SPACE = "▁"
-#: Words and pairs of pieces that a worker remembers; beyond that it starts anew.
-REMEMBERED = 600_000
+#: Words, and pairs of pieces or beginnings of words, that a worker remembers; beyond that it starts anew.
+REMEMBERED, REMEMBERED_PATHS = 600_000, 400_000
 #: Words share the paths of beginnings up to this many characters.
-SHARED = 32
+SHARED = 8
 
 
 class PieceTransducer:
@@ -109,7 +109,7 @@ class PieceTransducer:
                     out += [self.bytes[b] for b in reversed(part[n - 1].encode())] if self.bytes else [self.unknown]
                     n -= 1
         for memory in (steps, ends):
-            if len(memory) > 2 * REMEMBERED:
+            if len(memory) > REMEMBERED_PATHS:
                 memory.clear()
         return np.array(out[::-1], np.int32).tobytes()
 
