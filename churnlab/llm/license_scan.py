@@ -1,9 +1,10 @@
 """Recognise licences by their sentences.
 
-A text's lines are cut into sentences, which are normalised to lower-case words
-and mapped to the identifiers of known licence sentences. A licence is an
-ordered rule of identifiers; it is found where a text has them in that order,
-with any other text between them.
+Texts are normalised to lower-case words with marks where sentences start and
+end. Known licence sentences are looked up between marks and mapped to their
+identifiers; official notices have colons or "v. 2.0" inside, so a known
+sentence may hold marks itself. A licence is an ordered rule of identifiers; it
+is found where a text has them in that order, with any other text between them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+def _or_later(name: str, version: str) -> list[str]:
+    """The notice of the GNU licences, from its start or from after "... is free software:"."""
+    terms = f"you can redistribute it and or modify it under the terms of the gnu {name} as published by the free software foundation either version {version}"
+    return [start + terms + of + " or at your option any later version" for start in ("", "this program is free software ") for of in (" of the license", "")]
+
+
 #: Known sentences, normalised: lower-case words and numbers, joined by one space.
 SENTENCES = {
     "mit-named": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license"],
@@ -19,8 +27,8 @@ SENTENCES = {
     "apache-named": ["licensed under the apache license version 2 0", "licensed under the apache license version 2 0 the license"],
     "apache-use": ["you may not use this file except in compliance with the license"],
     "gpl3-named": ["this work is licensed under the gnu general public license version 3", "licensed under the gnu general public license version 3"],
-    "gpl-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
-    "gpl2-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"],
+    "gpl-free": _or_later("general public license", "3"),
+    "gpl2-free": _or_later("general public license", "2"),
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"],
@@ -47,20 +55,24 @@ RULES = [
 _SIGNS = "(?i)licen[sc]e|copyright|rights reserved|permi|redistribut"
 
 
-def normalise(sentence: Column) -> Column:
-    """Lower-case words and numbers joined by one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def normalise(text: Column) -> Column:
+    """Lower-case words and numbers, joined by "|" where a sentence ends and by a space elsewhere."""
+    ends = F.regexp_replace(F.translate(F.lower(text), "|", " "), r"[.:;!?](?=\s)", "|")
+    words = F.regexp_replace(F.concat(F.lit("|"), ends, F.lit("|")), r"[^\p{L}\p{N}|]+", " ")
+    return F.regexp_replace(words, r" ?\|[ |]*", "|")
 
 
 def license_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order."""
     known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
+    longest_first = sorted((form for forms in SENTENCES.values() for form in forms), key=len, reverse=True)
+    pattern = r"\|(?:" + "|".join(form.replace(" ", "[ |]") for form in longest_first) + r")(?=\|)"
     # Wrapped licence texts: a single line break is a space, an empty line ends a paragraph.
     whole = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.rlike(_SIGNS))
     lines = F.flatten(F.transform(whole, lambda p: F.filter(F.split(p, r"\n"), lambda x: x.rlike(_SIGNS))))
     wrapped = F.filter(whole, lambda p: p.contains("\n"))
-    cut = lambda parts: F.flatten(F.transform(parts, lambda x: F.split(x, r"(?<=[.:;!?])\s+")))
-    found = lambda parts: F.filter(F.transform(cut(parts), lambda x: F.element_at(known, normalise(x))), lambda x: x.isNotNull())
+    inside = lambda parts: F.flatten(F.transform(parts, lambda x: F.regexp_extract_all(normalise(x), F.lit(pattern), F.lit(0))))
+    found = lambda parts: F.transform(inside(parts), lambda x: F.element_at(known, F.trim(F.translate(x, "|", " "))))
     one, two = found(lines), found(wrapped)
     # Either reading may see more sentences; the longer one counts.
     return F.when(text.isNull(), F.array().cast("array<string>")).when(F.size(two) > F.size(one), two).otherwise(one)
