@@ -1,9 +1,9 @@
 """Recognise licences by their sentences.
 
-Texts are normalised to lower-case words with marks where sentences start and
-end. Known licence sentences are looked up between marks and mapped to their
-identifiers; official notices have colons or "v. 2.0" inside, so a known
-sentence may hold marks itself. A licence is an ordered rule of identifiers; it
+Texts are normalised to lower-case words with marks where sentences and lines
+start and end. Known licence sentences are looked up between marks and mapped to their
+identifiers; notices are wrapped, stand in code comments, and have colons or
+"v. 2.0" inside, so a known sentence may hold marks itself. A licence is an ordered rule of identifiers; it
 is found where a text has them in that order, with any other text between them.
 """
 
@@ -51,13 +51,13 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
-#: Each known sentence has one of these words; other lines are not cut up.
+#: Each known sentence has one of these words; texts without them are not read further.
 _SIGNS = "(?i)licen[sc]e|copyright|rights reserved|permi|redistribut"
 
 
 def normalise(text: Column) -> Column:
-    """Lower-case words and numbers, joined by "|" where a sentence ends and by a space elsewhere."""
-    ends = F.regexp_replace(F.translate(F.lower(text), "|", " "), r"[.:;!?](?=\s)", "|")
+    """Lower-case words and numbers, joined by "|" where a sentence or line ends and by a space elsewhere."""
+    ends = F.regexp_replace(F.translate(F.lower(text), "|", " "), r"\v|[.:;!?](?=\s)", "|")
     words = F.regexp_replace(F.concat(F.lit("|"), ends, F.lit("|")), r"[^\p{L}\p{N}|]+", " ")
     return F.regexp_replace(words, r" ?\|[ |]*", "|")
 
@@ -67,15 +67,8 @@ def license_sentences(text: Column) -> Column:
     known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
     longest_first = sorted((form for forms in SENTENCES.values() for form in forms), key=len, reverse=True)
     pattern = r"\|(?:" + "|".join(form.replace(" ", "[ |]") for form in longest_first) + r")(?=\|)"
-    # Wrapped licence texts: a single line break is a space, an empty line ends a paragraph.
-    whole = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.rlike(_SIGNS))
-    lines = F.flatten(F.transform(whole, lambda p: F.filter(F.split(p, r"\n"), lambda x: x.rlike(_SIGNS))))
-    wrapped = F.filter(whole, lambda p: p.contains("\n"))
-    inside = lambda parts: F.flatten(F.transform(parts, lambda x: F.regexp_extract_all(normalise(x), F.lit(pattern), F.lit(0))))
-    found = lambda parts: F.transform(inside(parts), lambda x: F.element_at(known, F.trim(F.translate(x, "|", " "))))
-    one, two = found(lines), found(wrapped)
-    # Either reading may see more sentences; the longer one counts.
-    return F.when(text.isNull(), F.array().cast("array<string>")).when(F.size(two) > F.size(one), two).otherwise(one)
+    found = F.transform(F.regexp_extract_all(normalise(text), F.lit(pattern), F.lit(0)), lambda x: F.element_at(known, F.trim(F.translate(x, "|", " "))))
+    return F.when(text.rlike(_SIGNS), found).otherwise(F.array().cast("array<string>"))
 
 
 def licenses(sentences: Column) -> Column:
