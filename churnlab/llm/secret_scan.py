@@ -4,7 +4,8 @@ Known formats are found by pattern. Other secrets are strings near words such
 as "key" or "credential" that look random: each candidate is compressed with
 zstandard after its surroundings, primed with a dictionary of common code and
 identifier words. Names and prose cost few bytes more; random strings cost
-nearly their whole entropy and are reported.
+nearly their whole entropy and are reported. A secret may go on over the next
+lines, and the body of a private key block is a secret as a whole.
 """
 
 from __future__ import annotations
@@ -32,6 +33,14 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 REACH, CONTEXT = 40, 200
 #: Bytes that a character of a random string costs at least; names made of words cost less.
 LEAST_NOVELTY = 0.9
+#: The same for a line that continues a secret: base64 holds 0.75 bytes a character, and the lines around have paid for its alphabet.
+LEAST_CONTINUED = 0.6
+
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
+#: From one line of a wrapped string to the next, also through quotes, comment marks and an escaped line feed.
+_BREAK = re.compile(r"[^A-Za-z0-9\n]{0,20}[\n\\][^A-Za-z0-9\n]{0,20}")
+#: The short last line of a wrapped string.
+_REST = re.compile(r"[^A-Za-z0-9\n]{0,20}\n[^A-Za-z0-9\n]{0,20}?([A-Za-z0-9+/_=-]{1,19})(?=[^A-Za-z0-9\n]{0,20}(?:\n|\Z))")
 
 #: Words that are common in code and configuration, to prime the compressor.
 CODE_WORDS = """
@@ -68,21 +77,45 @@ class _Novelty:
         return (size(around + candidate) - size(around)) / len(candidate)
 
 
+def _key_bodies(text: str) -> list[tuple[int, int]]:
+    """Where private key blocks hold their key: all between the first and last line, if most of it is key material."""
+    found = []
+    for head in _KEY_BLOCK.finditer(text):
+        end = text.find("-----", head.end())
+        body = text[head.end():end] if end >= 0 and text.startswith("-----END", end) else ""
+        if 2 * sum(len(x) for x in _CANDIDATE.findall(body)) > len(body):
+            found.append((head.end() + len(body) - len(body.lstrip()), head.end() + len(body.rstrip())))
+    return found
+
+
 def find_secrets(text: str, novelty: _Novelty) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then by the order of ``KINDS``."""
-    spans = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+    assigned = [m for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+    spans = [("assign", m.start(), m.end()) for m in assigned]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = sorted(x[1:] for x in spans)
-    at = 0
+    bodies = _key_bodies(text)
+    values = {m.end(): m.start(2) for m in assigned}
+    known = sorted([x[1:] for x in spans] + bodies)
+    spans += [("novel", *x) for x in bodies]
+    at, last = 0, None  # last: the secret that the next line may continue
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
         while at < len(known) and known[at][1] <= start:
             at += 1
-        if any(a < end for a, _ in known[at:at + 1]) or not any(c.isdigit() for c in m[0]):
+        if any(a < end for a, _ in known[at:at + 1]):
+            last = (values[end], end) if end in values else None
+            continue
+        continued = last and end - start <= last[1] - last[0] and _BREAK.fullmatch(text, last[1], start)
+        if not continued and not any(c.isdigit() for c in m[0]):
             continue
-        if _SENSITIVE.search(text, max(0, start - REACH), start) and novelty(text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT], m[0]) >= LEAST_NOVELTY:
+        least = LEAST_CONTINUED if continued else LEAST_NOVELTY
+        if ((continued or _SENSITIVE.search(text, max(0, start - REACH), start))
+                and novelty(text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT], m[0]) >= least):
             spans.append(("novel", start, end))
+            if continued and end - start == last[1] - last[0] and (rest := _REST.match(text, end)):
+                spans.append(("novel", *rest.span(1)))
+            last = (start, end)
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
