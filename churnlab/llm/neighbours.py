@@ -48,8 +48,20 @@ def _stop_ratio(dimensions: int) -> float:
     return high
 
 
+def _least_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
+    """Positions of the rows that are among the ``most`` smallest ids of their vector."""
+    same = np.unique(np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((ids, same))
+    first = np.searchsorted(same[order], same[order])
+    return order[np.arange(len(order)) - first < most]
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's nearest vectors of one block, in double precision."""
+    # No query returns more than k copies of a vector, and its own id may be one more.
+    vectors = vectors + 0.0  # one zero for both signs
+    keep = _least_copies(ids, vectors, k + 1)
+    ids, vectors = ids[keep], vectors[keep]
     weights = np.random.default_rng(17).standard_normal((vectors.shape[1], DIMENSIONS))
     points, at = vectors @ weights, queries @ weights
     leaves = _leaves(points)
@@ -57,9 +69,10 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     stop, out = _stop_ratio(DIMENSIONS), []
     for q in range(len(queries)):
         gap = (np.maximum(0, np.maximum(low - at[q], at[q] - high)) ** 2).sum(1)
+        rounding = 1e-18 * (queries[q] ** 2).sum()
         order, best, found = np.argsort(gap), np.zeros(0), np.zeros(0, np.int64)
         for i in range(0, len(order), 4):
-            if len(best) >= k and gap[order[i]] >= stop * best[k - 1] ** 2:
+            if len(best) >= k and gap[order[i]] > stop * best[k - 1] ** 2 + rounding:
                 break
             near = np.concatenate([leaves[x] for x in order[i:i + 4]])
             near = near[ids[near] != query_ids[q]]

@@ -55,3 +55,14 @@ def test_neighbours_against_all_distances(spark):
         assert [r[0] for r in own] == list(range(1, 11)) and all(abs(d[i] - s) < 1e-12 for _, i, s in own)
         found += len({i for _, i, _ in own} & set(near))
     assert found >= 0.95 * 10 * len(range(0, len(x), 50))
+
+
+def test_of_many_copies_the_smallest_ids_are_the_neighbours(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 16))
+    x[rng.permutation(3000)[:1000]] = 1.0
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    copies = [i for i in range(3000) if x[i, 0] == 1.0]
+    got = nearest_neighbours(table, table.where(f"vec_id IN ({copies[3]}, {copies[500]})")).collect()
+    for q in (copies[3], copies[500]):
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == [i for i in copies if i != q][:10]
