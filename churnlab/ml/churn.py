@@ -19,13 +19,14 @@ same seed on the same rows grows the same trees however the input arrived.
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,9 +143,10 @@ def grid_candidates() -> list[tuple[int, int | None, int]]:
 
 def cross_validate(train: DataFrame, candidates: list[tuple[int, int | None, int]],
                    fold_col: str = "fold", num_folds: int = 3,
-                   parallelism: int = 9) -> tuple[dict[int, float], PipelineModel]:
+                   parallelism: int = 9, max_fit_rows: int = MAX_FIT_ROWS) -> tuple[dict[int, float], PipelineModel]:
     """Mean held-out accuracy per candidate over the given folds, and the best
-    candidate's pipeline refitted on all rows. Candidates equal after mapping
+    candidate's pipeline refitted on the rows of all folds. Only fits are bound
+    to ``max_fit_rows``; accuracy covers every row of a held-out fold. Candidates equal after mapping
     unlimited depth to 30 are fitted once and share their score; ties go to
     the lower candidate number."""
     rf = forest()
@@ -156,15 +158,24 @@ def cross_validate(train: DataFrame, candidates: list[tuple[int, int | None, int
     maps = [{rf.maxDepth: d, rf.numTrees: t} for d, t in keys]
     evaluator = MulticlassClassificationEvaluator(labelCol=LABEL, predictionCol="prediction",
                                                   metricName="accuracy")
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=num_folds, foldCol=fold_col, parallelism=parallelism,
-                        seed=42)
-    cv_model = cv.fit(for_fitting(train))
-    score = {}
-    for (d, t), metric in zip(keys, cv_model.avgMetrics):
-        for num in distinct[(d, t)]:
-            score[num] = float(metric)
-    return score, cv_model.bestModel
+    accuracy = [0.0] * len(keys)
+    with ThreadPool(min(parallelism, len(keys))) as pool:
+        for fold in range(num_folds):
+            fitted_on = for_fitting(train.where(F.col(fold_col) != fold), max_fit_rows).cache()
+            held_out = train.where(F.col(fold_col) == fold).cache()
+            models = est.fitMultiple(fitted_on, maps)
+
+            def measure(_: int) -> tuple[int, float]:
+                i, model = next(models)
+                return i, evaluator.evaluate(model.transform(held_out))
+
+            for i, metric in pool.imap_unordered(inheritable_thread_target(train.sparkSession)(measure), range(len(keys))):
+                accuracy[i] += metric / num_folds
+            fitted_on.unpersist()
+            held_out.unpersist()
+    score = {num: accuracy[i] for i, key in enumerate(keys) for num in distinct[key]}
+    best = max(range(len(keys)), key=accuracy.__getitem__)
+    return score, est.fit(for_fitting(train, max_fit_rows), maps[best])
 
 
 def forest_trees(model: PipelineModel) -> list[tuple[int, int, int, int]]:

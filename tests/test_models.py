@@ -55,6 +55,19 @@ def test_cross_validation_shares_scores_of_equal_candidates(spark, odd_dir):
     assert best.stages[-1].getNumTrees == 5
 
 
+def test_cross_validation_scores_all_held_out_rows(spark, odd_dir):
+    from churnlab.operators.sampling import stratified_folds
+    split = M.split_rows(spark, odd_dir)
+    train = stratified_folds(split.where(F.col("split") == "train"), "customer_id", "churn", 3, 43).cache()
+    score, _ = C.cross_validate(train, [(1, 3, 5)], max_fit_rows=train.count() // 4)
+    want = 0.0
+    for fold in range(3):
+        fitted_on = C.for_fitting(train.where(F.col("fold") != fold), train.count() // 4)
+        model = C.pipeline(C.forest(5, 3)).fit(fitted_on)
+        want += model.transform(train.where(F.col("fold") == fold)).agg(F.avg((F.col("prediction") == F.col("churn")).cast("int"))).first()[0] / 3
+    assert math.isclose(score[1], want)
+
+
 def test_compare_models_rows(spark, odd_dir):
     rows = M.compare_models(spark, odd_dir).collect()
     assert [r["model"] for r in rows] == ["random_forest", "logistic_regression", "gradient_boosted_trees"]
