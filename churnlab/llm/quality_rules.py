@@ -21,8 +21,9 @@ from churnlab.llm.words import Words, covered, lists, range_hashes, repeated, te
 from churnlab.session import storage_root
 
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW_WORDS = 10, 20, 5
-#: A line is boilerplate if more documents of a host hold it than both of these.
-LINE_DOCUMENTS, LINE_SHARE = 20, 0.02
+#: A line is boilerplate if more documents of a host hold it than this. Ordinary texts repeat
+#: lines of fewer than SEVERAL_WORDS words too; those must also be in this share of the host's.
+LINE_DOCUMENTS, LINE_SHARE, SEVERAL_WORDS = 20, 0.02, 5
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -67,9 +68,14 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent_lines(texts: DataFrame, documents: int, share: float) -> DataFrame:
     """(host, line) of lines that too many distinct documents of the host hold."""
     size = texts.groupBy("host").agg((F.count("*") * share).alias("limit"))
-    count = texts.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    # Distinct numbers are found by hashing; distinct structs would be compared pair by pair.
+    def distinct(several: bool):
+        own = F.filter(F.arrays_zip("lines", "line_words"), lambda x: (x["line_words"] >= SEVERAL_WORDS) == F.lit(several))
+        return F.transform(F.array_distinct(F.transform(own, lambda x: x["lines"])), lambda x: F.struct(x.alias("line"), F.lit(several).alias("several")))
+    count = (texts.select("host", F.explode(F.concat(distinct(True), distinct(False))).alias("x"))
+             .groupBy("host", F.col("x.line").alias("line"), F.col("x.several").alias("several")).agg(F.count("*").alias("n")))
     return (count.where(F.col("n") > documents).join(size.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host")))
-            .where("n > limit").select(F.col("host").alias("_host"), F.col("line").alias("_line")))
+            .where(F.col("several") | (F.col("n") > F.col("limit"))).select(F.col("host").alias("_host"), F.col("line").alias("_line")))
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",

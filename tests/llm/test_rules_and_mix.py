@@ -21,6 +21,13 @@ def test_lines_of_many_documents_are_removed_and_depleted_documents_go(spark):
     assert left[1] == " ".join(sentence(1, 30)) and left[200].startswith(menu)
 
 
+def test_the_limit_for_lines_of_several_words_does_not_grow_with_the_host(spark):
+    menu = "Home About Contact Imprint and all the other links"
+    rows = [(i, (f"{menu}\nYes.\n" if i < 30 else "") + " ".join(sentence(i, 30)), "large") for i in range(3000)]
+    left = {r.doc_id: r.text for r in clean_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert len(left) == 3000 and all(left[i] == "Yes.\n" + " ".join(sentence(i, 30)) for i in range(30))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), f"s{i % 4}" if i % 5 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
