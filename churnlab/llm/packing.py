@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Parts are at most this long; a task packs the ends of this many documents at a time.
-PART, DOCUMENTS = 256, 4096
+PART, DOCUMENTS = 256, 2048
 
 #: How byte-level BPE vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -65,9 +65,10 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     count = -(-int(sizes.sum()) // capacity)
     while True:
         window = near_equal_windows(sizes, count)
-        if np.bincount(window, sizes).max() <= capacity:
+        excess = int(np.bincount(window, sizes).max()) - capacity
+        if excess <= 0:
             return window
-        count += 1 + count // 250
+        count += 1 + count // 250 + count * excess // (2 * capacity)
 
 
 class _Packer:

@@ -21,6 +21,10 @@ from churnlab.llm.vectors import is_finite, scaled_rows
 from churnlab.session import storage_root
 
 
+#: Vectors that a task multiplies at a time, if there are as many.
+BLOCK = 32_768
+
+
 @dataclass
 class Whitening:
     """What is learned from the distinct vectors: their number, the sum of each dimension, and the leading eigenpairs.
@@ -54,8 +58,8 @@ def _sum_over(blocks: DataFrame, dimensions: int, work: Callable[[np.ndarray], n
     return np.array([value for _, value in sorted(parts.collect())], dtype)
 
 
-def fit_whitening(vectors: DataFrame, vector_col: str, dimensions: int, components: int = 4, scale: int = 256) -> Whitening | None:
-    """Learn from each distinct vector of floor(scale * component) once; None for an empty table."""
+def fit_whitening(vectors: DataFrame, vector_col: str, dimensions: int, rows: int, components: int = 4, scale: int = 256) -> Whitening | None:
+    """Learn from each distinct vector of floor(scale * component) once; None for an empty table. ``rows`` is the table's size."""
     storage_root(vectors.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +68,9 @@ def fit_whitening(vectors: DataFrame, vector_col: str, dimensions: int, componen
                 yield pa.RecordBatch.from_arrays([pa.array([scaled_rows(batch.column(0), 1).tobytes()], pa.binary())], ["block"])
 
     whole = F.transform(vector_col, lambda v: F.floor(scale * v.cast("double")))
-    blocks = vectors.select(whole.alias("x")).distinct().mapInArrow(pack, "block binary").checkpoint()
+    # Every product is a pass over these blocks, so small ones would cost more than their vectors.
+    distinct = vectors.select(whole.alias("x")).distinct().coalesce(-(-rows // BLOCK) or 1)
+    blocks = distinct.mapInArrow(pack, "block binary").checkpoint()
     first = _sum_over(blocks, dimensions, lambda x: np.append(x.sum(0), len(x)), "long")
     if not len(first):
         return None
@@ -105,9 +111,9 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     """
     usable = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(is_finite(F.col("vector")))
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    dimensions = lengths["length"] if lengths else 1
+    dimensions, rows = (lengths["length"], lengths["count"]) if lengths else (1, 0)
     usable = usable.where(F.size("vector") == dimensions)
-    fit = fit_whitening(usable, "vector", dimensions, components, scale)
+    fit = fit_whitening(usable, "vector", dimensions, rows, components, scale)
     schema = (f"id {usable.schema['id'].dataType.simpleString()}, component int, whitened double, explained double, "
               "count long, deviation decimal(38,0), identity_error double")
     if fit is None:
