@@ -6,7 +6,7 @@ identifiers; notices are wrapped, stand in code comments, and have colons or
 "v. 2.0" inside, so a known sentence may hold marks itself. A licence is an ordered rule of identifiers; it
 is found where a text has them in that order, with any other text between them.
 
-Covered, by name, short notice or full text: MIT, ISC, 0BSD, BSD-2-Clause,
+Covered, by name, short notice, SPDX mark or full text: MIT, ISC, 0BSD, BSD-2-Clause,
 BSD-3-Clause, Apache-2.0, Zlib, BSL-1.0, Unlicense, CC0-1.0, the other Creative
 Commons 4.0 licences, GPL-1.0 to 3.0, LGPL-2.0 to 3.0, AGPL-3.0, MPL-2.0,
 EPL-1.0, EPL-2.0 and BUSL-1.1; also "all rights reserved". Other licences are
@@ -50,7 +50,7 @@ _CC = {"BY": "attribution", "BY-SA": "attribution sharealike", "BY-NC": "attribu
 
 #: Known sentences, normalised: lower-case words and numbers, joined by one space.
 SENTENCES = {
-    "mit-named": _named("the mit license"),
+    "mit-named": ["mit license", "the mit license", "the mit license mit", *_named("the mit license", "the mit license mit")],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"],
     "mit-notice": ["the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"],
     "apache-named": _named("the apache license version 2 0", "the apache license version 2 0 the license", "the apache license 2 0"),
@@ -98,9 +98,10 @@ RULES = [
     *((f"CC-{code}-4.0", [f"cc-{code.lower()}"]) for code in _CC),
     ("all-rights-reserved", ["reserved"]),
 ]
-
-#: Each known sentence has one of these words; texts without them are not read further.
-_SIGNS = "(?i)licen[sc]e|copyright|rights reserved|permi|redistribut|unencumbered|cc0"
+# The machine-readable mark of source files names a licence as the rules do.
+for _name in dict.fromkeys(name for name, _ in RULES[:-1]):
+    SENTENCES[f"spdx-{_name.lower()}"] = [f"spdx license identifier {_name.lower().replace('-', ' ').replace('.', ' ')}"]
+    RULES.append((_name, [f"spdx-{_name.lower()}"]))
 
 
 def normalise(text: Column) -> Column:
@@ -118,8 +119,7 @@ def license_sentences(text: Column) -> Column:
     # The BSD licence names its own holder.
     pattern = pattern.replace(_HOLDER.replace(" ", "[ |]"), "[^|]{1,100}(?:[|][^|]{1,100})?")
     plain = lambda x: F.regexp_replace(F.trim(F.translate(x, "|", " ")), "(?<=^neither the name of ).+(?= nor the names of )", _HOLDER)
-    found = F.transform(F.regexp_extract_all(normalise(text), F.lit(pattern), F.lit(0)), lambda x: F.element_at(known, plain(x)))
-    return F.when(text.rlike(_SIGNS), found).otherwise(F.array().cast("array<string>"))
+    return F.transform(F.regexp_extract_all(F.coalesce(normalise(text), F.lit("")), F.lit(pattern), F.lit(0)), lambda x: F.element_at(known, plain(x)))
 
 
 def licenses(sentences: Column) -> Column:

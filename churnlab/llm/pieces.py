@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from churnlab.llm.words import lists
 
 SPACE = "▁"
-#: Words, and pairs of pieces or beginnings of words, that a worker remembers; beyond that it starts anew.
-REMEMBERED, REMEMBERED_PATHS = 600_000, 400_000
+#: Words that a worker remembers; beyond that it starts anew, as it does with two thirds as many pairs of pieces or beginnings of words.
+REMEMBERED = 600_000
 #: Words share the paths of beginnings up to this many characters.
 SHARED = 8
 
@@ -36,7 +36,8 @@ SHARED = 8
 class PieceTransducer:
     """A byte-pair model of SentencePiece, compiled from its file's content."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.processor = p = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = p.get_piece_size()
         special = lambda i: p.is_control(i) or p.is_unknown(i) or p.is_unused(i)
@@ -109,7 +110,7 @@ class PieceTransducer:
                     out += [self.bytes[b] for b in reversed(part[n - 1].encode())] if self.bytes else [self.unknown]
                     n -= 1
         for memory in (steps, ends):
-            if len(memory) > REMEMBERED_PATHS:
+            if 3 * len(memory) > 2 * self.remembered:
                 memory.clear()
         return np.array(out[::-1], np.int32).tobytes()
 
@@ -120,7 +121,7 @@ class PieceTransducer:
             if ids is None:
                 ids = self._compose(word)
                 if len(word) < 64:
-                    if len(self.words) >= REMEMBERED:
+                    if len(self.words) >= self.remembered:
                         self.words.clear()
                     self.words[word] = ids
             parts.append(ids)
@@ -133,16 +134,16 @@ class PieceTransducer:
 
 
 @functools.lru_cache(maxsize=1)
-def _transducer(model: bytes) -> PieceTransducer:
+def _transducer(model: bytes, remembered: int) -> PieceTransducer:
     """One for all tasks of a worker process, with the words it remembers."""
-    return PieceTransducer(model)
+    return PieceTransducer(model, remembered)
 
 
-def _with_transducer(docs: DataFrame, model: bytes, work, schema: str) -> DataFrame:
+def _with_transducer(docs: DataFrame, model: bytes, work, schema: str, remembered: int = REMEMBERED) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(shared.value)
+        transducer = _transducer(shared.value, remembered)
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 yield work(transducer, batch.slice(i, 256))
@@ -150,13 +151,15 @@ def _with_transducer(docs: DataFrame, model: bytes, work, schema: str) -> DataFr
     return docs.mapInArrow(run, schema)
 
 
-def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", remembered: int = REMEMBERED) -> DataFrame:
     """(id, pieces, n_pieces, exact): the piece ids of each whole text, and whether decoding gives the text back.
 
     ``model`` is the content of a SentencePiece byte-pair model file. A null
     text has null pieces and an empty one none; both count as exact. A text is
     inexact where the model's normaliser changes it or where it holds the
-    model's own space sign.
+    model's own space sign. Worker processes keep the words they have met for
+    their next tasks, up to ``remembered`` of them (about 250 MB for 600,000).
+    Fewer take more time, and leave memory to the application's other jobs.
     """
     def work(transducer: PieceTransducer, batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column("text").to_pylist()
@@ -168,7 +171,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         return pa.RecordBatch.from_arrays([batch.column("id"), pieces, pa.array(sizes), pa.array(exact)], ["id", "pieces", "n_pieces", "exact"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _with_transducer(rows, model, work, f"id {rows.schema['id'].dataType.simpleString()}, pieces array<int>, n_pieces long, exact boolean")
+    return _with_transducer(rows, model, work, f"id {rows.schema['id'].dataType.simpleString()}, pieces array<int>, n_pieces long, exact boolean", remembered)
 
 
 def decode_texts(encoded: DataFrame, model: bytes, id_col: str = "id", pieces_col: str = "pieces") -> DataFrame:

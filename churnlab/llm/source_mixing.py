@@ -17,6 +17,9 @@ from churnlab.session import storage_root
 WEIGHTS = (3, 1, 2)
 FINE_BITS = 20  # of 32 hash bits; the other 12 number the buckets
 
+#: Up to this many sources, their plan goes to the documents, which then stay where they are.
+MOST_SENT = 100_000
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -76,6 +79,12 @@ def plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float =
     return (wanted.join(cut, same, "left").select("name", "source_size", "target", "repeats", F.coalesce("threshold", F.lit(-1)).alias("threshold")))
 
 
+def _sent(sources: DataFrame) -> DataFrame:
+    """The plan, marked for broadcast if it is small."""
+    sources = sources.checkpoint()
+    return F.broadcast(sources) if sources.count() <= MOST_SENT else sources
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How much of each document the mix takes.
@@ -91,7 +100,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), _size(text).alias("size"),
                         _order(F.col(id_col), text).alias("place")).checkpoint()
     copies = F.col("repeats") + (F.col("place") <= F.col("threshold")).cast("long")
-    return (sized.join(plan(sized, weights, share, most), F.col("source").eqNullSafe(F.col("name")))
+    return (sized.join(_sent(plan(sized, weights, share, most)), F.col("source").eqNullSafe(F.col("name")))
             .select("id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")))
 
 
@@ -101,7 +110,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     storage_root(docs.sparkSession)
     text, place = F.col(text_col), _order(F.col(id_col), F.col(text_col))
     sized = docs.select(F.col(source_col).alias("source"), _size(text).alias("size"), place.alias("place")).checkpoint()
-    take = plan(sized, weights, share, most)
+    take = _sent(plan(sized, weights, share, most))
     copies = F.col("repeats") + (F.col("place") <= F.col("threshold")).cast("long")
     # The documents' own columns stay packed, so that none clashes with the plan's.
     packed = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), place.alias("place"))

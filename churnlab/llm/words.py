@@ -29,7 +29,7 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of the odd number ``base`` and of its inverse, modulo 2**64."""
     if base not in _powers or len(_powers[base][0]) < n:
-        size = max(n, 2 * BLOCK_BYTES)
+        size = n + n // 8  # the next blocks are about as large
         tables = []
         for b in (base, pow(base, -1, 1 << 64)):
             t = np.full(size, b, np.uint64)
