@@ -40,7 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, checked by decoding them."""
-    return encode_texts(docs, read_model()).withColumnRenamed("id", "doc_id")
+    return encode_texts(docs, read_model(), remembered=100_000).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
