@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,12 +86,17 @@ def load_latest(spark: SparkSession, base: str, records: str | None = None) -> P
     return PipelineModel.load(f"{base}/v={versions[-1]}") if versions else None
 
 
-def _fit_and_save(spark, data_dir, name, classifier, train: DataFrame) -> PipelineModel:
-    model = C.pipeline(classifier).fit(C.for_fitting(train))
+def fit_and_save(spark: SparkSession, data_dir: str, name: str, pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit ``pipeline`` on training rows and save it as the next version of the model ``name``."""
+    model = pipeline.fit(C.for_fitting(train))
     save_model(spark, model, _model_dir(spark, data_dir, name), _records(spark, data_dir))
     return model
 
 
+def _fit_and_save(spark, data_dir, name, classifier, train: DataFrame) -> PipelineModel:
+    return fit_and_save(spark, data_dir, name, C.pipeline(classifier), train)
+
+
 def churn_forest(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> PipelineModel:
     """A saved churn forest pipeline, trained and saved first if absent.
 

@@ -9,8 +9,14 @@ write that died half-way is never read.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlab.session import storage_root
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -79,3 +85,18 @@ def any_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[
     """Numbers of all ``<path>/<prefix><n>`` folders, committed or not."""
     return VersionedTable(spark, path).numbered(prefix, committed=False)
 
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to a new folder for as long as the block runs.
+
+    For a costly intermediate table that several jobs read. Results based on it
+    must be written inside the block; the folder is removed at its end."""
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/churnlab/held-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

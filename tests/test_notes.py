@@ -14,6 +14,7 @@ CASES = [
     ("tokenize_notes", notes.tokenize_notes, notes.TOKENIZE_NOTES_SQL),
     ("remove_stopwords", notes.remove_stopwords, notes.REMOVE_STOPWORDS_SQL),
     ("tfidf_notes", notes.tfidf_notes, notes.TFIDF_NOTES_SQL),
+    ("normalize_tokens", notes.normalize_tokens, notes.NORMALIZE_TOKENS_SQL),
 ]
 
 
@@ -67,3 +68,21 @@ def test_clean_is_idempotent_and_keeps_only_words(spark, texts):
         assert regex.fullmatch(r"[\p{L}\p{M} ]*", c) and "  " not in c and c == c.strip()
     toks = once.select("id", T.tokenize(F.col("c")).alias("t")).collect()
     assert all(" ".join(r["t"]) == a[r["id"]] for r in toks)
+
+
+def test_forms_of_a_word_are_learned_and_replaced_in_order(spark):
+    from churnlab.operators.word_forms import normalize_tokens, word_forms
+    # Made-up texts: "s" is an ending of two of the English words; null is a language of its own.
+    rows = [(1, "en", ["cards", "card", "cards", "loan", "cards"]), (2, "en", ["loans", "loan", "bus"]), (3, "en", []), (4, "en", None),
+            (5, None, ["card", "card", "cards", "cards"]), (5, None, ["cards"]), (6, "de", ["cards"])]
+    texts = spark.createDataFrame(rows, "id long, lang string, tokens array<string>").checkpoint()
+    forms = word_forms(texts)
+    assert {(r.lang, r.word): (r.n, r.form) for r in forms.collect()} == {
+        ("en", "cards"): (3, "cards"), ("en", "card"): (1, "cards"), ("en", "loan"): (2, "loan"), ("en", "loans"): (1, "loan"), ("en", "bus"): (1, "bus"),
+        (None, "card"): (2, "cards"), (None, "cards"): (3, "cards"), ("de", "cards"): (1, "cards")}
+    got = normalize_tokens(texts, forms)
+    assert got.columns == texts.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, spark.createDataFrame([
+        (1, "en", ["cards", "cards", "cards", "loan", "cards"]), (2, "en", ["loan", "loan", "bus"]), (3, "en", []), (4, "en", None),
+        (5, None, ["cards"] * 4), (5, None, ["cards"]), (6, "de", ["cards"])], texts.schema).collect()))
+    assert word_forms(texts.limit(0)).count() == 0

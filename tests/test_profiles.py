@@ -55,7 +55,7 @@ def test_stored_snapshot_follows_its_input(spark, odd_dir):
     n = first.count()
     assert snapshot.snapshot(spark, folder).count() == n and fingerprint(spark, path) == before
     # A made-up delivery for a customer number the data does not use.
-    extra = records.limit(1).withColumn("customer_id", F.lit(1)).withColumn("churn", F.lit(0))
+    extra = records.limit(1).withColumn("customer_id", F.lit(1).cast("long")).withColumn("churn", F.lit(0))
     extra.write.mode("append").parquet(path)
     assert fingerprint(spark, path) != before
     after = snapshot.snapshot(spark, folder)
