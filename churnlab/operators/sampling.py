@@ -1,48 +1,40 @@
 """Repeatable row selection: train/test splits, stratified folds and class
 re-balancing.
 
-Rows are ordered by an MD5 hash of the seed and the row key, with the key as
-a tie-breaker, and ranked exactly with ``rank_within``. The order, and so the
-selection, depends only on the seed and the keys, never on partitioning or
-input order; sizes are exact, unlike ``randomSplit`` or ``sample``. Per-class
-sizes live in a table with one row per class, which is all that is ever
-broadcast.
+Rows are taken in the order of an MD5 hash of the seed and the row key, so the
+selection depends only on the seed and the keys, never on partitioning or input
+order. Sizes are exact, unlike ``randomSplit`` or ``sample``: the hash at each
+cut is found by counting (see ``churnlab.functions.selection``), and rows are
+then chosen in a projection, without a sort or a shuffle of the table.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import col_of
-from churnlab.functions.ranking import rank_within
-
-
-def hash_order(key: str, seed: int) -> list[Column]:
-    """Sort keys that shuffle rows repeatably: md5('<seed>:<key>'), then key."""
-    h = F.md5(F.concat(F.lit(f"{seed}:"), col_of(key).cast("string")))
-    return [h, col_of(key)]
+from churnlab.functions.selection import cut_of, hash_cuts, hash_of
 
 
 def train_test_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42,
                      split_col: str = "split") -> DataFrame:
     """Adds ``split_col``: 'test' for exactly ceil(test_share * n) rows, else
     'train'. The size is computed in integer arithmetic. Keys must be unique."""
-    ranked, _ = rank_within(df, hash_order(key, seed))
-    frac = Fraction(str(test_share))
-    test_size = F.expr(f"(group_size * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
-    return (ranked.withColumn(split_col, F.when(F.col("rank") < test_size, "test").otherwise("train"))
-            .drop("rank", "group_size"))
+    share = Fraction(str(test_share))
+    cuts = hash_cuts(df, key, seed, lambda sizes: {None: [-(-sizes.get(None, 0) * share.numerator // share.denominator)]})
+    return df.withColumn(split_col, F.when(hash_of(key, seed) < cuts[None][0], "test").otherwise("train"))
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 3, seed: int = 43,
                      fold_col: str = "fold") -> DataFrame:
-    """Adds ``fold_col`` in 0..k-1; within each label value fold sizes differ by
-    at most one, so every fold keeps the class shares."""
-    ranked, _ = rank_within(df, hash_order(key, seed), [label])
-    return ranked.withColumn(fold_col, (F.col("rank") % k).cast("int")).drop("rank", "group_size")
+    """Adds ``fold_col`` in 0..k-1: each class is cut into k hash ranges whose
+    sizes differ by at most one, so every fold keeps the class shares."""
+    cuts = hash_cuts(df, key, seed, lambda sizes: {c: [-(-n * i // k) for i in range(1, k)] for c, n in sizes.items()}, label)
+    fold = sum(((hash_of(key, seed) >= cut_of(cuts, i, label)).cast("int") for i in range(k - 1)), F.lit(0))
+    return df.withColumn(fold_col, fold.cast("int"))
 
 
 def class_weights(df: DataFrame, label: str) -> DataFrame:
@@ -56,19 +48,11 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
                          (total / (classes * F.col("n"))).alias("weight"))
 
 
-def _with_class_extremes(ranked: DataFrame, sizes: DataFrame, label: str) -> DataFrame:
-    every = Window.partitionBy()  # over the per-class size table only
-    ext = sizes.select(col_of(label).alias("_lab"), F.min("n").over(every).alias("_min_n"),
-                       F.max("n").over(every).alias("_max_n"))
-    return ranked.join(F.broadcast(ext), ranked[f"`{label}`"].eqNullSafe(ext["_lab"])).drop("_lab")
-
-
 def undersample(df: DataFrame, key: str, label: str, seed: int = 42) -> DataFrame:
     """Every class cut to the size m of the smallest: all rows of the smallest
     class, and the first m rows in hash order of each larger one."""
-    ranked, sizes = rank_within(df, hash_order(key, seed), [label])
-    out = _with_class_extremes(ranked, sizes, label)
-    return out.where(F.col("rank") < F.col("_min_n")).drop("rank", "group_size", "_min_n", "_max_n")
+    cuts = hash_cuts(df, key, seed, lambda sizes: {c: [min(sizes.values())] for c in sizes}, label)
+    return df.where(hash_of(key, seed) < cut_of(cuts, 0, label))
 
 
 def oversample(df: DataFrame, key: str, label: str, seed: int = 42,
@@ -76,9 +60,16 @@ def oversample(df: DataFrame, key: str, label: str, seed: int = 42,
     """Every class repeated up to the size M of the largest: each row of a
     class of size n appears M div n times, plus one for the first M mod n rows
     in hash order, numbered from copy 0."""
-    ranked, sizes = rank_within(df, hash_order(key, seed), [label])
-    out = _with_class_extremes(ranked, sizes, label)
-    m, n = F.col("_max_n"), F.col("group_size")
-    copies = (F.floor(m / n) + F.when(F.col("rank") < m % n, 1).otherwise(0)).cast("int")
-    return (out.withColumn(copy_col, F.explode(F.sequence(F.lit(0), copies - 1)))
-            .drop("rank", "group_size", "_min_n", "_max_n"))
+    whole: dict = {}
+
+    def extra(sizes: dict) -> dict:
+        most = max(sizes.values(), default=0)
+        whole.update({c: most // n for c, n in sizes.items()})
+        return {c: [most % n] for c, n in sizes.items()}
+
+    cuts = hash_cuts(df, key, seed, extra, label)
+    times = F.lit(0)
+    for cls, n in whole.items():
+        times = F.when(col_of(label).eqNullSafe(F.lit(cls)), F.lit(n)).otherwise(times)
+    copies = times + (hash_of(key, seed) < cut_of(cuts, 0, label)).cast("int")
+    return df.withColumn(copy_col, F.explode(F.sequence(F.lit(0), copies - 1)))

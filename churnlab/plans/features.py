@@ -99,8 +99,9 @@ split AS (SELECT *, CASE WHEN r < (n + 4) // 5 THEN 'test' ELSE 'train' END AS s
 TRAIN_TEST_SPLIT_SQL = _SPLIT + "\nSELECT customer_id, split, churn FROM split"
 
 STRATIFIED_FOLDS_SQL = _SPLIT + """
-SELECT customer_id, churn, CAST((row_number() OVER (
-    PARTITION BY churn ORDER BY md5('43:' || CAST(customer_id AS VARCHAR)), customer_id) - 1) % 3 AS INT) AS fold
+SELECT customer_id, churn, CAST(3 * (row_number() OVER (
+    PARTITION BY churn ORDER BY md5('43:' || CAST(customer_id AS VARCHAR)), customer_id) - 1)
+    // count(*) OVER (PARTITION BY churn) AS INT) AS fold
 FROM split WHERE split = 'train'"""
 
 CLASS_WEIGHTS_SQL = _MODEL + """

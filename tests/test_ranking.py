@@ -65,3 +65,42 @@ def test_selection_ignores_partitioning_and_is_exact(spark):
     assert counts == {0: 600, 1: 600}
     copies = over.where(F.col("churn") == 1).groupBy("customer_id").count().collect()
     assert {r["count"] for r in copies} == {6}
+
+
+def test_quantiles_of_infinite_frequent_and_widely_spread_values(spark):
+    # Made-up columns: a value in half of the rows, infinite ends, powers of ten, and a group of null.
+    inf = float("inf")
+    columns = {"frequent": [7.0] * 500 + list(range(500)), "ends": [-inf, -inf, 1.0, 2.0, 3.0, 4.0, inf, inf],
+               "wide": [10.0 ** i for i in range(-300, 300, 7)], None: [1.0, 2.0], "one": [3.0]}
+    rows = [(c, float(v)) for c, values in columns.items() for v in values]
+    got = exact_quantiles(spark.createDataFrame(rows, "column string, value double").repartition(5), ["column"], "value", {"a": 0.1, "b": 0.5, "c": 0.9})
+    got = {r["column"]: r for r in got.collect()}
+    assert set(got) == set(columns)
+    for name, values in columns.items():
+        values = sorted(map(float, values))
+        assert got[name]["n"] == len(values)
+        for q, p in (("a", 0.1), ("b", 0.5), ("c", 0.9)):
+            at = p * (len(values) - 1)
+            low, high = values[int(at)], values[min(int(at) + 1, len(values) - 1)]
+            want = low if low == high or at == int(at) else low + (high - low) * (at - int(at))
+            assert got[name][q] == want
+
+
+def test_cuts_are_found_in_a_crowded_prefix(spark, monkeypatch):
+    from churnlab.functions import selection
+    monkeypatch.setattr(selection, "FEW", 2)
+    monkeypatch.setattr(selection, "STEP", 1)
+    rows = spark.range(3000).withColumnRenamed("id", "key").withColumn("cls", F.when(F.col("key") % 3 > 0, F.col("key") % 3))
+    cuts = selection.hash_cuts(rows, "key", 5, lambda sizes: {c: [0, 1, n // 2, n] for c, n in sizes.items()}, "cls")
+    assert set(cuts) == {None, 1, 2}
+    hashed = rows.select("cls", selection.hash_of("key", 5).alias("hash"))
+    for cls, found in cuts.items():
+        own = hashed.where(F.col("cls").eqNullSafe(F.lit(cls)))
+        assert [own.where(F.col("hash") < cut).count() for cut in found] == [0, 1, 500, 1000]
+
+
+def test_splitting_needs_no_shuffle_of_the_rows(spark):
+    rows = spark.range(100).withColumnRenamed("id", "customer_id").withColumn("churn", F.col("customer_id") % 2)
+    for df in (train_test_split(rows, "customer_id"), stratified_folds(rows, "customer_id", "churn"), undersample(rows, "customer_id", "churn")):
+        plan = df._jdf.queryExecution().toString()
+        assert "Exchange" not in plan and "Sort" not in plan
