@@ -10,8 +10,12 @@ columns and enters the plan as a literal.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -234,29 +238,41 @@ def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every unordered pair (x before y in ``cols`` order) on
     pairwise-complete rows; null when fewer than two rows or a side is constant.
 
-    Each row emits one (x, y) entry per complete pair; a four-function
-    aggregate per pair then runs with partial aggregation, so the plan stays
-    small however many columns there are."""
-    vals = {c: numeric_value(df, c) for c in cols}
-    pairs = []
-    for i, x in enumerate(cols):
-        for y in cols[i + 1:]:
-            both = vals[x].isNotNull() & vals[y].isNotNull()
-            pairs.append(F.when(both, F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                               vals[x].alias("vx"), vals[y].alias("vy"))))
-    long = df.select(F.explode(F.array_compact(F.array(*pairs))).alias("_p")).select("_p.*")
-    stats = long.groupBy("x", "y").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("vx", "vy").alias("_c"),
-        F.stddev_samp("vx").alias("_sx"), F.stddev_samp("vy").alias("_sy"),
-        ((F.min("vx") < F.max("vx")) & (F.min("vy") < F.max("vy"))).alias("_varies"))
-    r = F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy"))
-    # greatest and least skip nulls, so an undefined r must not reach them.
-    r = F.when(F.col("_varies") & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    names = df.sparkSession.createDataFrame(
-        [(x, y, k) for k, (x, y) in enumerate((x, y) for i, x in enumerate(cols) for y in cols[i + 1:])],
-        "x string, y string, _k int")
-    out = names.join(stats, ["x", "y"], "left")
-    return out.orderBy("_k").select("x", "y", F.coalesce("n", F.lit(0)).cast("long").alias("n"), r.alias("r"))
+    Each partition adds up one matrix of counts, sums and products for all
+    pairs. Values are taken relative to their column's mean, so that large
+    means leave small variances accurate."""
+    center = df.agg(*[F.avg(numeric_value(df, c)).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
+    center = np.array([m or 0.0 for m in center], float)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(center)
+        sums, low, high = np.zeros((4, k, k)), np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - center
+            there = ~np.isnan(x)
+            z, m = np.where(there, x, 0.0), there.astype(float)
+            sums += [m.T @ m, z.T @ m, (z * z).T @ m, z.T @ z]
+            for j in range(k):  # of every column, where column j has a value too
+                both = x[there[:, j]]
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(both, axis=0, initial=np.inf))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(both, axis=0, initial=-np.inf))
+        at = np.indices((k, k)).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (*at, *sums.reshape(4, -1), low.ravel(), high.ravel())],
+                                         ["i", "j", "n", "x", "xx", "xy", "low", "high"])
+
+    cells = df.select(*[numeric_value(df, c).alias(f"_v{i}") for i, c in enumerate(cols)]).mapInArrow(
+        add_up, "i long, j long, n double, x double, xx double, xy double, low double, high double")
+    cells = cells.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")], F.min("low").alias("low"), F.max("high").alias("high"))
+    cell = {(r["i"], r["j"]): r for r in cells.collect()}
+    rows = []
+    for i, j in itertools.combinations(range(len(cols)), 2):
+        a, b, r = cell.get((i, j)), cell.get((j, i)), None
+        if a and a["n"] > 1 and a["low"] < a["high"] and b["low"] < b["high"]:
+            n = a["n"]
+            spread = math.sqrt((a["xx"] - a["x"] ** 2 / n) * (b["xx"] - b["x"] ** 2 / n))
+            r = max(-1.0, min(1.0, (a["xy"] - a["x"] * b["x"] / n) / spread)) if spread > 0 else None
+        rows.append((cols[i], cols[j], int(a["n"]) if a else 0, r))
+    return df.sparkSession.createDataFrame(rows, "x string, y string, n long, r double")
 
 
 def pair_grid(df: DataFrame, cols: list[str], label: str, bins: int = 20) -> DataFrame:
@@ -284,6 +300,9 @@ def pair_grid(df: DataFrame, cols: list[str], label: str, bins: int = 20) -> Dat
 # Beyond this many bandwidths a Gaussian kernel term is exactly 0.0 in double
 # precision (exp(-800) underflows), so skipping those terms changes no sum.
 _KERNEL_REACH = 40.0
+# Values are summed in bins of this many bandwidths by the first moments about
+# the bin's centre; within the reach, the rest of the series is below 1e-10 of a term.
+_BIN_WIDTH, _MOMENTS = 0.1, 18
 
 
 def class_density(df: DataFrame, cols: list[str], label: str, points: int = 200) -> DataFrame:
@@ -291,8 +310,12 @@ def class_density(df: DataFrame, cols: list[str], label: str, points: int = 200)
     grid from the column minimum to maximum, weighted by the class share:
     (n_c/N) * 1/(n_c h_c) * sum phi((x - v)/h_c), with Scott's bandwidth
     h_c = s_c * n_c^(-1/5). Classes with fewer than 2 values or s_c = 0 get no
-    rows. Each value is expanded only to the grid points its kernel reaches,
-    after equal values are merged, so the work grows with distinct values."""
+    rows.
+
+    A fast Gauss transform: with s and t the distances of a value and a grid
+    point from a bin's centre, in bandwidths, exp(-(t - s)^2 / 2) is
+    exp(-t^2 / 2) times the sum over k of t^k / k! * s^k exp(-s^2 / 2). The
+    factors of s are summed once for each bin, and only bins meet grid points."""
     spark = df.sparkSession
     lab = col_of(label)
     df = df.where(lab.isNotNull())
@@ -324,21 +347,29 @@ def class_density(df: DataFrame, cols: list[str], label: str, points: int = 200)
                           F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     grid = grid.select("column", "_cls", "point", F.when(F.col("point") == points - 1, F.col("_b"))
                        .otherwise(F.col("_a") + F.col("point") * F.col("_step")).alias("x"))
-    values = long_form(df, [label], vals).where(F.col("value").isNotNull())
-    merged = values.groupBy("column", col_of(label).alias("_cls"), "value").agg(
-        F.count(F.lit(1)).alias("_w"))
-    near = merged.join(F.broadcast(spec_df), ["column", "_cls"])
+    values = long_form(df, [label], vals).where(F.col("value").isNotNull()).withColumnRenamed(label, "_cls")
+    away = (F.col("value") - F.col("_a")) / F.col("_h")
+    placed = (values.join(F.broadcast(spec_df.select("column", "_cls", "_a", "_h")), ["column", "_cls"])
+              .select("column", "_cls", F.round(away / _BIN_WIDTH).cast("long").alias("_bin"), away.alias("_away"))
+              .withColumn("_s", F.col("_away") - F.col("_bin") * _BIN_WIDTH).withColumn("_w", F.exp(F.lit(-0.5) * F.col("_s") * F.col("_s"))))
+    power, moments = F.col("_w"), []
+    for k in range(_MOMENTS):
+        moments.append(F.sum(power).alias(f"_m{k}"))
+        power = power * F.col("_s")
+    bins = placed.groupBy("column", "_cls", "_bin").agg(*moments)
+    near = bins.join(F.broadcast(spec_df), ["column", "_cls"]).withColumn("_center", F.col("_a") + F.col("_bin") * _BIN_WIDTH * F.col("_h"))
     reach = F.lit(_KERNEL_REACH) * F.col("_h")
-    lo_j = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("_a")) / F.col("_step")))
-    hi_j = F.least(F.lit(points - 1), F.floor((F.col("value") + reach - F.col("_a")) / F.col("_step")))
-    terms = near.where(lo_j <= hi_j).select(
-        "column", "_cls", "value", "_w", "_a", "_b", "_step", "_h",
-        F.explode(F.sequence(lo_j.cast("int"), hi_j.cast("int"))).alias("point"))
+    lo_j = F.greatest(F.lit(0), F.ceil((F.col("_center") - reach - F.col("_a")) / F.col("_step")))
+    hi_j = F.least(F.lit(points - 1), F.floor((F.col("_center") + reach - F.col("_a")) / F.col("_step")))
+    terms = near.where(lo_j <= hi_j).withColumn("point", F.explode(F.sequence(lo_j.cast("int"), hi_j.cast("int"))))
     xj = F.when(F.col("point") == points - 1, F.col("_b")).otherwise(
         F.col("_a") + F.col("point") * F.col("_step"))
-    z = (xj - F.col("value")) / F.col("_h")
+    terms = terms.withColumn("_t", (xj - F.col("_center")) / F.col("_h"))
+    series = F.lit(0.0)
+    for k in reversed(range(_MOMENTS)):
+        series = series * F.col("_t") / (k + 1) + F.col(f"_m{k}")
     sums = terms.groupBy("column", "_cls", "point").agg(
-        F.sum(F.col("_w") * F.exp(F.lit(-0.5) * z * z)).alias("_sum"))
+        F.sum(series * F.exp(F.lit(-0.5) * F.col("_t") * F.col("_t"))).alias("_sum"))
     dens = grid.join(sums, ["column", "_cls", "point"], "left").join(
         F.broadcast(spec_df.select("column", "_cls", "_k")), ["column", "_cls"])
     return dens.select("column", F.col("_cls").alias(label), "point", "x",

@@ -43,3 +43,20 @@ def test_export_file_matches_line_parser(spark, odd_dir):
     def key(r):
         return tuple((v is None, str(v)) for v in r)
     assert sorted(rows.collect(), key=key) == sorted(expected.collect(), key=key)
+
+
+def test_files_are_read_by_their_own_headers(spark):
+    # Made-up files: another column order, a further column, a lacking one, and a quoted name.
+    folder = _write(spark, ["name,city,n", "Ann,Rome,1", "Bob,Oslo,2"])
+    for name, lines in (("b.csv", ["n,city,name", "3,Bern,Cem", "4,Bern"]), ("c.csv", ["", 'name,"city","extra, more"', "Dee,Lima,x"]), ("d.csv", ["name,city,n", "Eve,Kiev,5"])):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    rows, bad = read_csv(spark, folder, keep_malformed=True)
+    assert set(rows.columns) == {"name", "city", "n", "extra, more"} and dict(rows.dtypes)["n"] == "bigint"
+    got = {r["name"]: (r["city"], r["n"], r["extra, more"]) for r in rows.collect()}
+    assert got == {"Ann": ("Rome", 1, None), "Bob": ("Oslo", 2, None), "Cem": ("Bern", 3, None), "Dee": ("Lima", None, "x"), "Eve": ("Kiev", 5, None)}
+    assert [r["line"] for r in bad.collect()] == ["4,Bern"]
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+    few = read_csv(spark, folder, StructType([StructField("n", DoubleType()), StructField("city", StringType()), StructField("none", StringType())]))
+    assert few.dtypes == [("n", "double"), ("city", "string"), ("none", "string")]
+    assert sorted(r["n"] for r in few.where("n IS NOT NULL").collect()) == [1.0, 2.0, 3.0, 5.0]

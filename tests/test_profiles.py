@@ -73,3 +73,38 @@ def test_upsert_in_any_batches_order_or_twice(spark, odd_dir):
     for b in (batches[0], batches[2], batches[1], batches[0]):
         table = upsert_snapshot(table, b).checkpoint()
     assert_same(table, duckdb_result(odd_dir, snapshot.CURRENT_SNAPSHOT_SQL))
+
+
+def test_density_equals_the_direct_sum_far_from_all_values(spark):
+    import numpy as np
+    from churnlab.operators.profiling import class_density
+    rng = np.random.default_rng(4)
+    # Made-up values: two clusters of one class with nothing between them, and one wide class.
+    values = {0: np.r_[rng.normal(0, 1, 3000), rng.normal(100, 1, 4)], 1: rng.normal(40, 30, 50)}
+    df = spark.createDataFrame([(c, float(v)) for c, vs in values.items() for v in vs], "churn int, v double")
+    every = np.concatenate(list(values.values()))
+    grid = np.linspace(every.min(), every.max(), 200)
+    for r in class_density(df, ["v"], "churn").collect():
+        v = values[r["churn"]]
+        h = v.std(ddof=1) * len(v) ** -0.2
+        want = np.exp(-0.5 * ((grid[r["point"]] - v) / h) ** 2).sum() / (len(every) * h * np.sqrt(2 * np.pi))
+        assert np.isclose(r["density"], want, rtol=1e-8, atol=1e-300), (r, want)
+
+
+def test_correlations_with_large_means_missing_and_constant_values(spark):
+    import numpy as np
+    from churnlab.operators.profiling import correlations
+    rng = np.random.default_rng(9)
+    x = rng.integers(-50, 50, 400)
+    # Made-up columns; exact in binary, with means a billion times their deviation.
+    cols = {"a": 2.0 ** 33 + x / 64, "b": -2.0 ** 33 + (x + rng.integers(-20, 20, 400)) / 64, "c": np.full(400, 0.1), "d": np.where(x > 0, x, np.nan)}
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in zip(*cols.values())]
+    got = {(r["x"], r["y"]): r for r in correlations(spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(7), list(cols)).collect()}
+    for (i, j), r in got.items():
+        both = ~np.isnan(cols[i]) & ~np.isnan(cols[j])
+        assert r["n"] == both.sum()
+        if "c" in (i, j):
+            assert r["r"] is None
+        else:
+            one, two = ((cols[k] - np.nanmin(cols[k]))[both] for k in (i, j))
+            assert abs(r["r"] - np.corrcoef(one, two)[0, 1]) < 1e-9
