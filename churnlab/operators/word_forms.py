@@ -9,11 +9,17 @@ vocabulary size does.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: An ending has up to this many characters and leaves at least as many as the second number.
 LONGEST_ENDING, SHORTEST_STEM = 3, 4
+#: Up to this many changed words (some 50 MB) are sent to the texts; more are joined with them.
+MOST_SENT = 2_000_000
 
 
 def _has_ending(word: Column, size: int) -> Column:
@@ -50,17 +56,49 @@ def word_forms(texts: DataFrame, lang: str = "lang", tokens: str = "tokens", per
     return stems.join(forms, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("stem") == F.col("_stem"))).select("lang", "word", "n", "form")
 
 
-def normalize_tokens(texts: DataFrame, forms: DataFrame, lang: str = "lang", tokens: str = "tokens") -> DataFrame:
-    """``texts`` with each token replaced by its form; order and repeats stay, as do null and empty lists.
+def _looked_up(texts: DataFrame, changed: DataFrame, lang: str, tokens: str) -> DataFrame:
+    """Replace tokens where the texts lie, by a table of the changed words of each language."""
+    table = changed.select("lang", "word", "form").toArrow()
+    languages = table["lang"].unique().to_pylist()
+    same = lambda column, value: pc.is_null(column) if value is None else pc.fill_null(pc.equal(column, value), False)
+    parts = {x: table.filter(same(table["lang"], x)).select(["word", "form"]).combine_chunks() for x in languages}
+    sent = texts.sparkSession.sparkContext.broadcast(parts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(tokens)
+            words, owner = lists.flatten(), batch.column(lang).take(pc.list_parent_indices(lists))
+            for language, part in sent.value.items():
+                own = same(owner, language)
+                mine = words.filter(own)
+                at = pc.index_in(mine, value_set=part["word"])
+                forms = part["form"].combine_chunks().take(at) if len(part) else mine
+                words = pc.replace_with_mask(words, own, pc.coalesce(forms, mine))
+            ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lists), 0))
+            offsets = pa.concat_arrays([pa.array([0], ends.type), ends])
+            replaced = pa.ListArray.from_arrays(offsets, words, mask=pc.is_null(lists))
+            yield batch.set_column(batch.schema.get_field_index(tokens), tokens, replaced)
+
+    return texts.mapInArrow(run, texts.schema)
+
 
-    ``texts`` must give the same rows in the same order each time it is read, as
-    written tables do. Only words that change are looked up, and each text is
-    put together again in the task that took it apart before it is shuffled."""
+def _joined(texts: DataFrame, changed: DataFrame, lang: str, tokens: str) -> DataFrame:
+    """Replace tokens by joining each with the changed words and putting the texts together again."""
     numbered = texts.withColumn("_row", F.monotonically_increasing_id())
-    changed = forms.where("word <> form").select(F.col("lang").alias("_lang"), F.col("word").alias("_word"), "form")
+    changed = changed.select(F.col("lang").alias("_lang"), F.col("word").alias("_word"), "form")
     word = numbered.select("_row", F.col(lang).alias("_text_lang"), F.posexplode(tokens).alias("_at", "_token"))
     found = word.join(changed, F.col("_text_lang").eqNullSafe(F.col("_lang")) & (F.col("_token") == F.col("_word")), "left")
     lists = (found.groupBy("_row").agg(F.collect_list(F.struct("_at", F.coalesce("form", "_token").alias("token"))).alias("_tokens"))
              .select(F.col("_row").alias("_list_row"), F.transform(F.array_sort("_tokens"), lambda x: x["token"]).alias("_tokens")))
     return (numbered.join(lists, F.col("_row") == F.col("_list_row"), "left").withColumn(tokens, F.coalesce("_tokens", tokens))
             .select(*texts.columns))
+
+
+def normalize_tokens(texts: DataFrame, forms: DataFrame, lang: str = "lang", tokens: str = "tokens", most_sent: int = MOST_SENT) -> DataFrame:
+    """``texts`` with each token replaced by its form; order and repeats stay, as do null and empty lists.
+
+    Both tables must give the same rows in the same order each time they are
+    read, as written tables do. Up to ``most_sent`` changed words are looked up
+    without moving any text; a larger vocabulary is joined with the tokens."""
+    changed = forms.where("word <> form")
+    return (_looked_up if changed.count() <= most_sent else _joined)(texts, changed, lang, tokens)

@@ -80,9 +80,9 @@ def test_forms_of_a_word_are_learned_and_replaced_in_order(spark):
     assert {(r.lang, r.word): (r.n, r.form) for r in forms.collect()} == {
         ("en", "cards"): (3, "cards"), ("en", "card"): (1, "cards"), ("en", "loan"): (2, "loan"), ("en", "loans"): (1, "loan"), ("en", "bus"): (1, "bus"),
         (None, "card"): (2, "cards"), (None, "cards"): (3, "cards"), ("de", "cards"): (1, "cards")}
-    got = normalize_tokens(texts, forms)
-    assert got.columns == texts.columns
-    assert sorted(map(str, got.collect())) == sorted(map(str, spark.createDataFrame([
-        (1, "en", ["cards", "cards", "cards", "loan", "cards"]), (2, "en", ["loan", "loan", "bus"]), (3, "en", []), (4, "en", None),
-        (5, None, ["cards"] * 4), (5, None, ["cards"]), (6, "de", ["cards"])], texts.schema).collect()))
+    want = [(1, "en", ["cards", "cards", "cards", "loan", "cards"]), (2, "en", ["loan", "loan", "bus"]), (3, "en", []), (4, "en", None),
+            (5, None, ["cards"] * 4), (5, None, ["cards"]), (6, "de", ["cards"])]
+    for most_sent in (10, 0):  # looked up, and joined
+        got = normalize_tokens(texts, forms, most_sent=most_sent)
+        assert got.columns == texts.columns and sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
     assert word_forms(texts.limit(0)).count() == 0
