@@ -39,7 +39,8 @@ def expand_contractions(text: Column) -> Column:
     out = text
     for pattern, repl in CONTRACTIONS:
         out = F.regexp_replace(out, f"(?i){pattern}", repl)
-    return out
+    # Most texts have no apostrophe, and finding none is quicker than nine patterns.
+    return F.when(F.contains(text, F.lit("'")) | F.contains(text, F.lit("’")), out).otherwise(text)
 
 
 # Cleaning steps, in order, as (pattern, replacement) on lower-cased text:

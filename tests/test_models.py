@@ -1,4 +1,7 @@
 import math
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -132,3 +135,28 @@ def test_searches_rank_their_candidates(spark, odd_dir, monkeypatch):
     assert [tuple(r) for r in best] == [(r.candidate, r.max_depth, r.num_trees, r.mean_accuracy) for r in rows if r.rank == 1]
     drawn = M.random_search(spark, odd_dir).collect()
     assert sorted(r.candidate for r in drawn) == [1, 2, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("train,accurate", [(M.logistic_regression_train, True), (M.gbt_train, True), (M.weighted_forest_train, False)])
+def test_other_models_report_all_test_customers(spark, train, accurate):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    report = {r["label"]: r for r in train(spark, folder).collect()}
+    classes = dict(M.split_rows(spark, folder).where("split = 'test'").groupBy("churn").count().collect())
+    assert list(report) == ["0", "1", "macro", "weighted"]
+    assert {c: report[str(c)]["support"] for c in (0, 1)} == classes
+    for r in report.values():
+        assert all(0 <= r[m] <= 1 for m in ("precision", "recall", "f1"))
+    # The weighted recall of all classes is the accuracy.
+    if accurate:
+        assert report["weighted"]["recall"] >= max(classes.values()) / sum(classes.values()) - 0.02
+    else:
+        assert report["1"]["recall"] > 0
+
+
+def test_every_valid_export_line_is_scored_once(spark, odd_dir):
+    from churnlab.plans.extract import extract_batch_scoring, extract_csv_ingest
+    scores = extract_batch_scoring(spark, odd_dir).toPandas()
+    lines = extract_csv_ingest(spark, odd_dir).select("file_name", "line_no", "cust_no").toPandas()
+    keys = ["file_name", "line_no", "cust_no"]
+    assert sorted(map(str, scores[keys].values.tolist())) == sorted(map(str, lines[keys].values.tolist()))
+    assert scores.probability.between(0, 1).all() and ((scores.probability > 0.5).astype(int) == scores.prediction).all()
