@@ -30,6 +30,11 @@ _LETTER[97:123] = np.arange(97, 123)
 _LETTER[128:] = np.arange(128, 256)
 
 
+def _framed(texts: pa.Array) -> pa.Array:
+    """Lower-case texts with a gap at both ends, so that even a short word has an n-gram."""
+    return pc.utf8_lower(pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), " ", ""))
+
+
 def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams of letters and gaps inside one text, and how many begin before each boundary."""
     b = _LETTER[data].astype(np.uint64)
@@ -46,17 +51,17 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch.column("lang")):
-            texts = pc.utf8_lower(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
+            texts = _framed(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
             for _, _, data, bounds in text_blocks(texts):
                 gram, n = np.unique(_grams(data, bounds)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(gram), pa.string()), pa.array(gram.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
 
 class LanguageFilters:
-    """Sliced Bloom filters of the n-grams of each language."""
+    """Sliced Bloom filters of the n-grams of each language; ties go to the language that comes first."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
-        self.languages = sorted(grams)
+        self.languages = list(grams)
         self.slices = np.zeros(((len(grams) + 63) // 64, FILTER_BITS), np.uint64)
         for i, lang in enumerate(self.languages):
             for at in self._positions(grams[lang]):
@@ -87,8 +92,9 @@ def learn_languages(examples: DataFrame, text_col: str = "text", lang_col: str =
     counts = (examples.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
               .mapInArrow(_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint())
     total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = counts.join(F.broadcast(total), "lang").where(F.col("n") >= LEAST_SHARE * F.col("total")).groupBy("lang").agg(F.collect_list("gram").alias("grams"))
-    return LanguageFilters({r["lang"]: np.array(r["grams"], np.int64).view(np.uint64) for r in frequent.toLocalIterator()})
+    frequent = counts.join(F.broadcast(total), "lang").where(F.col("n") >= LEAST_SHARE * F.col("total")).groupBy("lang").agg(F.collect_list("gram").alias("grams"), F.first("total").alias("total"))
+    most_first = sorted(frequent.toLocalIterator(), key=lambda r: (-r["total"], r["lang"]))
+    return LanguageFilters({r["lang"]: np.array(r["grams"], np.int64).view(np.uint64) for r in most_first})
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,7 +102,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str =
 
     Returns id, lang_pred and score (0 to 1, the share of n-grams that fit).
     A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if no language was learned. Ties go to the first name.
+    every text if no language was learned. Ties go to the language with more text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -105,7 +111,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str =
         for batch in batches:
             letters = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\pL"), False).to_numpy(zero_copy_only=False)
             langs, scores = [], []
-            for lo, hi, data, bounds in text_blocks(pc.utf8_lower(batch.column("text"))):
+            for lo, hi, data, bounds in text_blocks(_framed(batch.column("text"))):
                 share = known.shares(data, bounds) if known.languages else np.zeros((hi - lo, 1))
                 names = np.array(known.languages or ["und"], object)[share.argmax(1)]
                 langs.extend(np.where(letters[lo:hi], names, "und"))

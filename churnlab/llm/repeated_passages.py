@@ -1,13 +1,12 @@
 """Remove passages that occur more than once, within or across documents.
 
-A passage is a window of 35 words. The words form a De Bruijn graph whose edges
-are 12-word sequences. Each window is entered at its edge of smallest hash, so
-equal windows enter at equal edges, and neighbouring windows with one entry
-form a path. A path that looks the same wherever its entry occurs does not
-branch: it stands for all of its windows in one row. Only where paths with one
-entry differ are windows compared one by one, once for each distinct path and
-at its source coordinates. Nothing is drawn pair by pair, and the rows follow
-the number of paths, about one for twelve words.
+A passage is a window of 35 words. Each window is filed under the 12-word
+sequence in it whose hash is smallest, its minimizer, so equal windows are filed
+alike, and neighbouring windows with one minimizer form a run. A run that looks
+the same wherever its minimizer occurs stands for all of its windows in one row.
+Only where runs with one minimizer differ are windows compared one by one, once
+for each distinct run and at its place in the source. Nothing is drawn pair by
+pair, and the rows follow the number of runs, about one for twelve words.
 """
 
 from __future__ import annotations

@@ -18,6 +18,13 @@ def test_languages_of_documents_not_learned_from(spark):
     assert len(rows) > 150 and np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+def test_single_short_words_have_a_language(spark):
+    filters = learn_languages(spark.read.parquet(folder("sf0.01") + "/documents.parquet"))
+    words = {"the": "en", "und": "de", "les": "fr", "THE": "en"}
+    got = {r.id: r for r in identify_languages(spark.createDataFrame([(w, w) for w in words], "doc_id string, text string"), filters).collect()}
+    assert {w: r.lang_pred for w, r in got.items()} == words and all(r.score > 0.5 for r in got.values())
+
+
 def test_texts_without_letters_have_no_language(spark):
     filters = learn_languages(odd_documents(spark))
     got = {r.id: (r.lang_pred, r.score) for r in identify_languages(odd_documents(spark), filters).collect()}
