@@ -64,7 +64,7 @@ def crm_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     the lines without such a record."""
     export = extract_csv_ingest(spark, data_dir)
     month = F.regexp_extract("file_name", r"crm_export_(\d{6})_", 1).try_cast("int")
-    crm = export.select(F.struct("*").alias("crm"), F.col("cust_no").try_cast("long").alias("customer_id"),
+    crm = export.select(F.struct("*").alias("crm"), F.when(F.col("cust_no").try_cast("double") % 1 == 0, F.col("cust_no").try_cast("long")).alias("customer_id"),
                         (F.floor(month / 100) * 12 + month % 100).alias("month"))
     records = customer_records(spark, data_dir).select("customer_id", "as_of", "loaded_at", "branch_id",
                                                        "surname", "gender", *NUMBERS.values())
