@@ -158,7 +158,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     text has null pieces and an empty one none; both count as exact. A text is
     inexact where the model's normaliser changes it or where it holds the
     model's own space sign. Worker processes keep the words they have met for
-    their next tasks, up to ``remembered`` of them (about 250 MB for 600,000).
+    their next tasks, up to ``remembered`` of them (well over 100 MB for 600,000).
     Fewer take more time, and leave memory to the application's other jobs.
     """
     def work(transducer: PieceTransducer, batch: pa.RecordBatch) -> pa.RecordBatch:
