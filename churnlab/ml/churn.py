@@ -30,7 +30,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.ml.smaller_forests import cut_forest
 from churnlab.ml.stages import Standardizer
+from churnlab.sources.versioned import scratch_folder
 
 NUMERIC = ["age", "credit_score", "tenure_years", "balance", "num_products", "has_card",
            "is_active", "salary"]
@@ -143,39 +145,39 @@ def grid_candidates() -> list[tuple[int, int | None, int]]:
 
 def cross_validate(train: DataFrame, candidates: list[tuple[int, int | None, int]],
                    fold_col: str = "fold", num_folds: int = 3,
-                   parallelism: int = 9, max_fit_rows: int = MAX_FIT_ROWS) -> tuple[dict[int, float], PipelineModel]:
+                   parallelism: int = 3, max_fit_rows: int = MAX_FIT_ROWS) -> tuple[dict[int, float], PipelineModel]:
     """Mean held-out accuracy per candidate over the given folds, and the best
-    candidate's pipeline refitted on the rows of all folds. Only fits are bound
-    to ``max_fit_rows``; accuracy covers every row of a held-out fold. Candidates equal after mapping
-    unlimited depth to 30 are fitted once and share their score; ties go to
-    the lower candidate number."""
-    rf = forest()
-    est = pipeline(rf)
-    distinct: dict[tuple[int, int], list[int]] = {}
-    for num, depth, trees in candidates:
-        distinct.setdefault((MAX_DEPTH if depth is None else depth, trees), []).append(num)
-    keys = list(distinct)
-    maps = [{rf.maxDepth: d, rf.numTrees: t} for d, t in keys]
+    candidate's pipeline refitted on the rows of all folds.
+
+    Each fold fits one forest, with the most trees and the greatest depth asked
+    for; the other candidates are cut out of it. Only fits are bound to
+    ``max_fit_rows``; accuracy covers every row of a held-out fold. Candidates
+    equal after mapping unlimited depth to 30 share their score; ties go to the
+    lower candidate number."""
+    spark = train.sparkSession
+    sizes = {num: (trees, MAX_DEPTH if depth is None else depth) for num, depth, trees in candidates}
+    distinct = list(dict.fromkeys(sizes.values()))
+    largest = (max(t for t, _ in distinct), max(d for _, d in distinct))
     evaluator = MulticlassClassificationEvaluator(labelCol=LABEL, predictionCol="prediction",
                                                   metricName="accuracy")
-    accuracy = [0.0] * len(keys)
-    with ThreadPool(min(parallelism, len(keys))) as pool:
-        for fold in range(num_folds):
-            fitted_on = for_fitting(train.where(F.col(fold_col) != fold), max_fit_rows).cache()
-            held_out = train.where(F.col(fold_col) == fold).cache()
-            models = est.fitMultiple(fitted_on, maps)
-
-            def measure(_: int) -> tuple[int, float]:
-                i, model = next(models)
-                return i, evaluator.evaluate(model.transform(held_out))
-
-            for i, metric in pool.imap_unordered(inheritable_thread_target(train.sparkSession)(measure), range(len(keys))):
-                accuracy[i] += metric / num_folds
-            fitted_on.unpersist()
-            held_out.unpersist()
-    score = {num: accuracy[i] for i, key in enumerate(keys) for num in distinct[key]}
-    best = max(range(len(keys)), key=accuracy.__getitem__)
-    return score, est.fit(for_fitting(train, max_fit_rows), maps[best])
+    accuracy = dict.fromkeys(distinct, 0.0)
+    for fold in range(num_folds):
+        fitted_on = for_fitting(train.where(F.col(fold_col) != fold), max_fit_rows).cache()
+        model = pipeline(forest(*largest)).fit(fitted_on)
+        fitted_on.unpersist()
+        held_out = PipelineModel(model.stages[:-1]).transform(train.where(F.col(fold_col) == fold)).select("features", LABEL).cache()
+        with scratch_folder(spark) as folder, ThreadPool(parallelism) as pool:
+            model.stages[-1].save(f"{folder}/largest")
+
+            def measure(size: tuple[int, int]) -> float:
+                part = model.stages[-1] if size == largest else cut_forest(spark, f"{folder}/largest", f"{folder}/{size[0]}-{size[1]}", *size)
+                return evaluator.evaluate(part.transform(held_out))
+
+            for size, metric in zip(distinct, pool.map(inheritable_thread_target(spark)(measure), distinct)):
+                accuracy[size] += metric / num_folds
+        held_out.unpersist()
+    best = max(distinct, key=accuracy.__getitem__)
+    return {num: accuracy[size] for num, size in sizes.items()}, pipeline(forest(*best)).fit(for_fitting(train, max_fit_rows))
 
 
 def forest_trees(model: PipelineModel) -> list[tuple[int, int, int, int]]:

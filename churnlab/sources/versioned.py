@@ -86,17 +86,23 @@ def any_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[
     return VersionedTable(spark, path).numbered(prefix, committed=False)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared storage, removed when the block ends."""
+    path = f"{storage_root(spark)}/churnlab/scratch-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def held(df: DataFrame) -> Iterator[DataFrame]:
     """``df`` written to a new folder for as long as the block runs.
 
     For a costly intermediate table that several jobs read. Results based on it
     must be written inside the block; the folder is removed at its end."""
-    spark = df.sparkSession
-    path = f"{storage_root(spark)}/churnlab/held-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    try:
-        yield spark.read.parquet(path)
-    finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    with scratch_folder(df.sparkSession) as path:
+        df.write.parquet(path)
+        yield df.sparkSession.read.parquet(path)
