@@ -5,14 +5,15 @@
    similarity 0.85 share a band with a probability over 0.9999997.
 2. Equal sets are one class; a class that shares a band with no other is done.
 3. In each shared band, every class is compared with the band's smallest one.
-   The classes that are still in different components of the same band are
-   then compared with one another, so no link is lost, while a group of copies
-   is not expanded into its pairs. A comparison starts with the signatures: one
-   bit of each minimum, and 1,024 parity bits that each tell whether an odd
-   number of shingles falls on them. Parities of two sets differ in at most as
-   many bits as the sets differ in shingles, so this test loses nothing. What
-   passes is confirmed on the full sets.
-4. Confirmed links are joined into components by alternating stars.
+   A comparison starts with the signatures: one bit of each minimum, and 1,024
+   parity bits that each tell whether an odd number of shingles falls on them.
+   Parities of two sets differ in at most as many bits as the sets differ in
+   shingles, so this test loses nothing. What passes is confirmed on the full sets.
+4. Bands that still hold different components may miss links. Their classes
+   meet once more by their rarest shingles: similar sets must share one among
+   the first few, so no link is lost, and a template that thousands of otherwise
+   different texts share, being common, brings none of them together.
+5. Confirmed links are joined into components by alternating stars.
 """
 
 from __future__ import annotations
@@ -108,6 +109,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
+def _by_rare_shingles(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``classes`` (node, n, component) of different components that can be similar enough.
+
+    With shingles in one order for all sets, from rare to common, the first
+    shingle that similar sets share is followed by all others they share. So it
+    comes early in both: the larger set has at least ``percent`` of its own
+    shingles left from there on, the smaller one, which is also measured
+    against the larger, even 2p / (100 + p) of its own."""
+    entries = sets.join(classes.select("node"), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    common = entries.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    ordered = (entries.join(common, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("common"))
+               .join(classes, "node").withColumn("own", F.col("n") - F.size("common")))
+    early = (ordered.withColumn("reach", F.expr(f"n - ({percent} * n + 99) DIV 100 + 1 - own")).where("reach > 0")
+             .select("node", "n", "component", "own", F.posexplode(F.expr("slice(common, 1, CAST(reach AS INT))")).alias("at", "x"))
+             .select("node", "n", "component", F.col("x.shingle").alias("shingle"),
+                     F.expr(f"own + at < n - ({2 * percent} * n + {99 + percent}) DIV {100 + percent} + 1").alias("first"))
+             .checkpoint())
+    side = lambda x: early.select("shingle", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "component", "first")))
+    # Components meet before their classes do, so that a large component is not compared with itself.
+    met = early.select("shingle", "component").distinct()
+    across = (met.withColumnRenamed("component", "a_component").join(met.withColumnRenamed("component", "b_component"), "shingle")
+              .where("a_component <> b_component"))
+    return (side("a").where("a_first").join(across, ["shingle", "a_component"]).join(side("b"), ["shingle", "b_component"])
+            .where("a_n < b_n OR (a_n = b_n AND a_node < b_node)").select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets have a similarity of ``percent`` or more.
 
@@ -141,20 +168,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = ((differing(parts[:_MINIMA_WORDS]) <= MOST_DIFFERING_BITS)
              & ((100 + percent) * differing(parts[_MINIMA_WORDS:]) <= (100 - percent) * (F.col("a_n") + F.col("b_n"))))
     side = lambda x: classes.select(F.col("node").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("n", *parts)))
-    to_pivot = (members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-                .join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b"))
-    links = _confirmed(to_pivot, sets, percent).checkpoint()
+    similar = lambda pairs: _confirmed(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b"), sets, percent)
+    links = similar(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
 
     found = connected_components(links)
     placed = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    left = placed.join(open_bands, "band").join(classes.drop("source"), "node").checkpoint()
-    # Many comparisons come from few bytes, so the number of partitions is fixed here.
-    left = left.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "band")
-    one, two = (left.select("band", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "component", "n", *parts))) for x in "ab")
-    rest = (one.join(two, "band").where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & alike)
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    found = connected_components(links.unionByName(_confirmed(rest, sets, percent)))
+    left = placed.join(open_bands, "band").select("node", "component").distinct().join(classes.select("node", "n"), "node").checkpoint()
+    found = connected_components(links.unionByName(similar(_by_rare_shingles(left, sets, percent))))
 
     smallest = (some.groupBy("node").agg(F.min("id").alias("id")).join(found, "node", "left")
                 .select("node", "id", F.coalesce("component", "node").alias("component")))

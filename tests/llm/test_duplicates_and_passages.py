@@ -1,9 +1,10 @@
+import random
 from collections import Counter
 
 import pytest
 
 from churnlab.llm.components import connected_components
-from churnlab.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from churnlab.llm.near_duplicates import _by_rare_shingles, drop_near_duplicates, near_duplicates
 from churnlab.llm.repeated_passages import remove_repeated_passages
 from tests.llm.texts import WORD, no_documents, odd_documents, spark
 
@@ -13,12 +14,12 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def expected_groups(rows):
+def expected_groups(rows, percent=85):
     sets = [shingles(r.text) for r in rows]
     label = list(range(len(rows)))
     for i, x in enumerate(sets):
         for j, y in enumerate(sets[:i]):
-            if x and 100 * len(x & y) >= 85 * len(x | y):
+            if x and 100 * len(x & y) >= percent * len(x | y):
                 old, new = label[i], label[j]
                 label = [new if k == old else k for k in label]
     least = {k: min((r.doc_id for r, m in zip(rows, label) if m == k and r.doc_id is not None), default=None) for k in label}
@@ -32,6 +33,39 @@ def test_groups_equal_all_pairs_compared(spark):
     assert all(r.kept == (r.id == r.component_id) for r in got)
 
 
+def test_links_that_the_first_comparison_misses(spark):
+    """Texts share a long template, so bands are full of texts that aren't linked,
+    and groups inside them are linked only to one another."""
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(300)]
+    rows = []
+    for group in range(60):
+        own = [f"g{group}w{i}" for i in range(30 + group % 12)]
+        for copy in range(group % 4 + 1):
+            changed = [*own]
+            for _ in range(rng.randrange(4)):
+                changed[rng.randrange(len(own))] = f"c{copy}"
+            rows.append((len(rows), " ".join(template + changed)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (85, 80):
+        got = near_duplicates(docs, percent=percent).collect()
+        assert Counter((r.id, r.n_shingles, r.component_id) for r in got) == expected_groups(docs.collect(), percent)
+
+
+def test_rare_shingles_bring_all_similar_sets_together(spark):
+    rng = random.Random(7)
+    sets = []
+    for _ in range(40):
+        base = rng.sample(range(400), rng.randrange(1, 60))
+        sets += [{*base}, {*base[rng.randrange(3):], *rng.sample(range(400), rng.randrange(5))}, {*base, *range(400, 400 + rng.randrange(8))}]
+    held = spark.createDataFrame([(i, [*x]) for i, x in enumerate(sets)], "node long, shingles array<long>")
+    classes = held.selectExpr("node", "CAST(size(shingles) AS LONG) AS n", "node AS component")
+    for percent in (80, 85, 100):
+        got = {frozenset(r) for r in _by_rare_shingles(classes, held, percent).collect()}
+        want = {frozenset((i, j)) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if 100 * len(x & y) >= percent * len(x | y)}
+        assert want and want <= got and len(got) < len(sets) * (len(sets) - 1) // 4
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = odd_documents(spark)
     left = drop_near_duplicates(docs)
