@@ -62,6 +62,18 @@ def test_a_smaller_forest_equals_one_grown_so(points):
         large.smaller(5, 20)
 
 
+def test_smaller_forests_are_scored_in_one_pass(points, monkeypatch):
+    model, sizes = Forest(numTrees=6).fit(points), [(6, 30), (2, 30), (4, 3), (6, 0)]
+    right = lambda m: m.transform(points).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    expected = {size: pytest.approx(right(model.smaller(*size)), abs=1e-12) for size in sizes}
+    monkeypatch.setattr(ForestModel, "_transform", None)  # sends the whole forest to the tasks
+    for rows in (1_000_000, 700):
+        monkeypatch.setattr("churnlab.ml.forest._ROWS_AT_ONCE", rows)
+        assert model.accuracies(points, sizes) == expected
+    with pytest.raises(ValueError):
+        model.accuracies(points, [(7, 30)])
+
+
 def test_a_saved_forest_predicts_the_same_and_well(points, tmp_path):
     model = Forest(numTrees=20).fit(points)
     model.save(str(tmp_path / "forest"))
