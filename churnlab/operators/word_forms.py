@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 LONGEST_ENDING, SHORTEST_STEM = 3, 4
 #: Up to this many changed words (some 50 MB) are sent to the texts; more are joined with them.
 MOST_SENT = 2_000_000
+#: Texts that meet their changed words together when these are joined.
+BLOCK_TEXTS = 4096
 
 
 def _has_ending(word: Column, size: int) -> Column:
@@ -56,42 +58,62 @@ def word_forms(texts: DataFrame, lang: str = "lang", tokens: str = "tokens", per
     return stems.join(forms, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("stem") == F.col("_stem"))).select("lang", "word", "n", "form")
 
 
+def _same(column: pa.Array, value: str | None) -> pa.Array:
+    return pc.is_null(column) if value is None else pc.fill_null(pc.equal(column, value), False)
+
+
+def _by_language(table: pa.Table) -> dict[str | None, pa.Table]:
+    """The words and forms of each language."""
+    return {x: table.filter(_same(table["lang"], x)).select(["word", "form"]).combine_chunks() for x in table["lang"].unique().to_pylist()}
+
+
+def _replaced(batch: pa.RecordBatch, parts: dict[str | None, pa.Table], lang: str, tokens: str) -> pa.RecordBatch:
+    lists = batch.column(tokens)
+    words, owner = lists.flatten(), batch.column(lang).take(pc.list_parent_indices(lists))
+    for language, part in parts.items():
+        own = _same(owner, language)
+        mine = words.filter(own)
+        at = pc.index_in(mine, value_set=part["word"])
+        forms = part["form"].combine_chunks().take(at) if len(part) else mine
+        words = pc.replace_with_mask(words, own, pc.coalesce(forms, mine))
+    ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lists), 0))
+    offsets = pa.concat_arrays([pa.array([0], ends.type), ends])
+    replaced = pa.ListArray.from_arrays(offsets, words, mask=pc.is_null(lists))
+    return batch.set_column(batch.schema.get_field_index(tokens), tokens, replaced)
+
+
 def _looked_up(texts: DataFrame, changed: DataFrame, lang: str, tokens: str) -> DataFrame:
     """Replace tokens where the texts lie, by a table of the changed words of each language."""
-    table = changed.select("lang", "word", "form").toArrow()
-    languages = table["lang"].unique().to_pylist()
-    same = lambda column, value: pc.is_null(column) if value is None else pc.fill_null(pc.equal(column, value), False)
-    parts = {x: table.filter(same(table["lang"], x)).select(["word", "form"]).combine_chunks() for x in languages}
-    sent = texts.sparkSession.sparkContext.broadcast(parts)
+    sent = texts.sparkSession.sparkContext.broadcast(_by_language(changed.select("lang", "word", "form").toArrow()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(tokens)
-            words, owner = lists.flatten(), batch.column(lang).take(pc.list_parent_indices(lists))
-            for language, part in sent.value.items():
-                own = same(owner, language)
-                mine = words.filter(own)
-                at = pc.index_in(mine, value_set=part["word"])
-                forms = part["form"].combine_chunks().take(at) if len(part) else mine
-                words = pc.replace_with_mask(words, own, pc.coalesce(forms, mine))
-            ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lists), 0))
-            offsets = pa.concat_arrays([pa.array([0], ends.type), ends])
-            replaced = pa.ListArray.from_arrays(offsets, words, mask=pc.is_null(lists))
-            yield batch.set_column(batch.schema.get_field_index(tokens), tokens, replaced)
+            yield _replaced(batch, sent.value, lang, tokens)
 
     return texts.mapInArrow(run, texts.schema)
 
 
 def _joined(texts: DataFrame, changed: DataFrame, lang: str, tokens: str) -> DataFrame:
-    """Replace tokens by joining each with the changed words and putting the texts together again."""
-    numbered = texts.withColumn("_row", F.monotonically_increasing_id())
-    changed = changed.select(F.col("lang").alias("_lang"), F.col("word").alias("_word"), "form")
-    word = numbered.select("_row", F.col(lang).alias("_text_lang"), F.posexplode(tokens).alias("_at", "_token"))
-    found = word.join(changed, F.col("_text_lang").eqNullSafe(F.col("_lang")) & (F.col("_token") == F.col("_word")), "left")
-    lists = (found.groupBy("_row").agg(F.collect_list(F.struct("_at", F.coalesce("form", "_token").alias("token"))).alias("_tokens"))
-             .select(F.col("_row").alias("_list_row"), F.transform(F.array_sort("_tokens"), lambda x: x["token"]).alias("_tokens")))
-    return (numbered.join(lists, F.col("_row") == F.col("_list_row"), "left").withColumn(tokens, F.coalesce("_tokens", tokens))
-            .select(*texts.columns))
+    """Replace tokens by joining the different words of each block of texts with the changed words.
+
+    A block's texts then meet its own changed words, so a text moves once and a
+    word once for each block, however often it stands there."""
+    blocks = texts.withColumn("_block", F.expr(f"monotonically_increasing_id() DIV {BLOCK_TEXTS}"))
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner = pc.list_parent_indices(batch.column("tokens"))
+            words = pa.table({"_block": batch.column("_block").take(owner), "_text_lang": batch.column("lang").take(owner), "_token": batch.column("tokens").flatten()})
+            yield from words.group_by(words.column_names).aggregate([]).to_batches()
+
+    def replace(own: pa.Table, forms: pa.Table) -> pa.Table:
+        parts = _by_language(forms)
+        return pa.Table.from_batches([_replaced(batch, parts, lang, tokens) for batch in own.combine_chunks().to_batches()], own.schema).drop_columns("_block")
+
+    words = (blocks.select("_block", F.col(lang).cast("string").alias("lang"), F.col(tokens).alias("tokens"))
+             .mapInArrow(different, "_block long, _text_lang string, _token string"))
+    found = words.join(changed, F.col("_text_lang").eqNullSafe(F.col("lang")) & (F.col("_token") == F.col("word"))).select("_block", "lang", "word", "form")
+    return blocks.groupBy("_block").cogroup(found.groupBy("_block")).applyInArrow(replace, texts.schema)
 
 
 def normalize_tokens(texts: DataFrame, forms: DataFrame, lang: str = "lang", tokens: str = "tokens", most_sent: int = MOST_SENT) -> DataFrame:

@@ -86,3 +86,14 @@ def test_forms_of_a_word_are_learned_and_replaced_in_order(spark):
         got = normalize_tokens(texts, forms, most_sent=most_sent)
         assert got.columns == texts.columns and sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
     assert word_forms(texts.limit(0)).count() == 0
+
+
+def test_a_large_vocabulary_is_joined_without_a_row_for_each_token(spark, monkeypatch):
+    from churnlab.operators.word_forms import normalize_tokens, word_forms
+    monkeypatch.setattr("churnlab.operators.word_forms.BLOCK_TEXTS", 3)
+    # Made-up texts in several blocks, the last with nothing to change.
+    rows = [(i, ["en", None][i % 2], ["card", "cards", "cards"] * (i % 4)) for i in range(20)] + [(i, "de", ["bus"]) for i in range(20, 30)]
+    texts = spark.createDataFrame(rows, "id long, lang string, tokens array<string>").coalesce(2).checkpoint()
+    got = normalize_tokens(texts, word_forms(texts).checkpoint(), most_sent=0)
+    assert {r.id: r.tokens for r in got.collect()} == {i: ["cards" if t == "card" else t for t in tokens] for i, _, tokens in rows}
+    assert "Generate" not in got._jdf.queryExecution().executedPlan().toString()
