@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components
@@ -34,6 +34,8 @@ BANDS, BAND_ROWS = 32, 6
 #: Signature bits that may differ: five standard deviations more than at similarity 0.8.
 MOST_DIFFERING_BITS = 40
 PARITY_BITS = 1024
+#: Pairs of classes under one shingle that one task may go through.
+COMPARED_AT_ONCE = 100_000_000
 _MINIMA_WORDS, _PARITY_WORDS = BANDS * BAND_ROWS // 64, PARITY_BITS // 64
 
 _rng = np.random.default_rng(20240229)
@@ -109,30 +111,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
+def _differing(bits: list[str]) -> Column:
+    return sum((F.bit_count(F.col(f"a_{x}").bitwiseXOR(F.col(f"b_{x}"))) for x in bits), F.lit(0))
+
+
+def _near_enough(parities: list[str], percent: int) -> Column:
+    """Sets of similarity p differ in at most (1 - p) / (1 + p) of both sizes together."""
+    return (100 + percent) * _differing(parities) <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+
+
 def _by_rare_shingles(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``classes`` (node, n, component) of different components that can be similar enough.
+    """Pairs of ``classes`` (node, n, component, columns of parity bits) of different components that can be similar enough.
 
     With shingles in one order for all sets, from rare to common, the first
     shingle that similar sets share is followed by all others they share. So it
     comes early in both: the larger set has at least ``percent`` of its own
-    shingles left from there on, the smaller one, which is also measured
-    against the larger, even 2p / (100 + p) of its own."""
+    shingles left from there on, and what is left of either must suffice for
+    the similarity of both. These tests and that of the parities are made while
+    classes meet, so only pairs that pass become rows. A shingle with very many
+    classes is cut into squares of bounded work, for separate tasks."""
     entries = sets.join(classes.select("node"), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     common = entries.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
     ordered = (entries.join(common, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("common"))
                .join(classes, "node").withColumn("own", F.col("n") - F.size("common")))
     early = (ordered.withColumn("reach", F.expr(f"n - ({percent} * n + 99) DIV 100 + 1 - own")).where("reach > 0")
              .select("node", "n", "component", "own", F.posexplode(F.expr("slice(common, 1, CAST(reach AS INT))")).alias("at", "x"))
-             .select("node", "n", "component", F.col("x.shingle").alias("shingle"),
-                     F.expr(f"own + at < n - ({2 * percent} * n + {99 + percent}) DIV {100 + percent} + 1").alias("first"))
-             .checkpoint())
-    side = lambda x: early.select("shingle", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "component", "first")))
-    # Components meet before their classes do, so that a large component is not compared with itself.
-    met = early.select("shingle", "component").distinct()
-    across = (met.withColumnRenamed("component", "a_component").join(met.withColumnRenamed("component", "b_component"), "shingle")
-              .where("a_component <> b_component"))
-    return (side("a").where("a_first").join(across, ["shingle", "a_component"]).join(side("b"), ["shingle", "b_component"])
-            .where("a_n < b_n OR (a_n = b_n AND a_node < b_node)").select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+             .select("node", "n", "component", F.col("x.shingle").alias("shingle"), F.expr("n - own - at").alias("rest")).checkpoint())
+    # Of two components that meet, one is not the shingle's largest, so the largest is never compared with itself.
+    groups = (early.groupBy("shingle", "component").agg(F.count("*").alias("held"))
+              .groupBy("shingle").agg(F.max(F.struct("held", "component")).alias("most"), F.sum("held").alias("held")).where("held > most.held")
+              .select("shingle", F.col("most.component").alias("largest"),
+                      F.expr(f"CAST(ceil(sqrt((held - most.held) * held / {COMPARED_AT_ONCE})) AS INT)").alias("cuts")))
+    bits = [c for c in classes.columns if c not in ("node", "n", "component")]
+    met = (early.join(groups, "shingle").join(classes.select("node", *bits), "node")
+           .withColumn("minor", F.expr("component <> largest")).withColumn("own_cut", F.expr("pmod(xxhash64(node), cuts)"))
+           .withColumn("cut", F.explode(F.expr("sequence(0L, cuts - 1L)"))).checkpoint())
+    side = lambda x, rows, cols: rows.select("shingle", *(F.col(c).alias(k) for c, k in zip(("own_cut", "cut"), cols)),
+                                             *(F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "component", "rest", "minor", *bits)))
+    return (side("a", met.where("minor"), ("row", "column")).join(side("b", met, ("column", "row")), ["shingle", "row", "column"])
+            .where("a_component <> b_component AND (NOT b_minor OR a_node < b_node)")
+            .where(f"{100 + percent} * least(a_rest, b_rest) >= {percent} * (a_n + b_n)").where(_near_enough(bits, percent))
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
@@ -163,10 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     parts = [f"bits{i}" for i in range(_MINIMA_WORDS + _PARITY_WORDS)]
     classes = classes.select("node", "source", "n", *(F.col("bits")[i].alias(x) for i, x in enumerate(parts)))
-    differing = lambda some: sum((F.bit_count(F.col(f"a_{x}").bitwiseXOR(F.col(f"b_{x}"))) for x in some), F.lit(0))
-    # Sets of similarity p differ in at most (1 - p) / (1 + p) of both sizes together.
-    alike = ((differing(parts[:_MINIMA_WORDS]) <= MOST_DIFFERING_BITS)
-             & ((100 + percent) * differing(parts[_MINIMA_WORDS:]) <= (100 - percent) * (F.col("a_n") + F.col("b_n"))))
+    alike = (_differing(parts[:_MINIMA_WORDS]) <= MOST_DIFFERING_BITS) & _near_enough(parts[_MINIMA_WORDS:], percent)
     side = lambda x: classes.select(F.col("node").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("n", *parts)))
     similar = lambda pairs: _confirmed(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b"), sets, percent)
     links = similar(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
@@ -174,8 +190,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = connected_components(links)
     placed = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    left = placed.join(open_bands, "band").select("node", "component").distinct().join(classes.select("node", "n"), "node").checkpoint()
-    found = connected_components(links.unionByName(similar(_by_rare_shingles(left, sets, percent))))
+    left = placed.join(open_bands, "band").select("node", "component").distinct().join(classes.select("node", "n", *parts[_MINIMA_WORDS:]), "node").checkpoint()
+    more = similar(_by_rare_shingles(left, sets, percent))
+    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     smallest = (some.groupBy("node").agg(F.min("id").alias("id")).join(found, "node", "left")
                 .select("node", "id", F.coalesce("component", "node").alias("component")))

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+import churnlab.llm.near_duplicates as near
 from churnlab.llm.components import connected_components
 from churnlab.llm.near_duplicates import _by_rare_shingles, drop_near_duplicates, near_duplicates
 from churnlab.llm.repeated_passages import remove_repeated_passages
@@ -66,6 +67,22 @@ def test_rare_shingles_bring_all_similar_sets_together(spark):
         assert want and want <= got and len(got) < len(sets) * (len(sets) - 1) // 4
 
 
+def test_texts_that_only_share_most_of_their_words_do_not_become_pairs(spark, monkeypatch):
+    """Many versions of one text, most too different to be linked: few pairs come out of their
+    comparison, no link is missing, and cutting the comparison into squares changes nothing."""
+    rng = random.Random(11)
+    sets = [{*rng.sample(range(200), 200 - (i % 4) * 6), *range(1000 + 40 * i, 1000 + 40 * i + (i % 4) * 6)} for i in range(120)]
+    held = spark.createDataFrame([(i, [*x]) for i, x in enumerate(sets)], "node long, shingles array<long>")
+    parities = [sum(1 << (v % 60) for v in range(60) if sum(s % 60 == v for s in x) % 2) for x in sets]
+    classes = spark.createDataFrame([(i, len(x), i // 3, p) for i, (x, p) in enumerate(zip(sets, parities))], "node long, n long, component long, bits long")
+    want = {frozenset((i, j)) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if i // 3 != j // 3 and 100 * len(x & y) >= 85 * len(x | y)}
+    found = []
+    for at_once in (near.COMPARED_AT_ONCE, 300):
+        monkeypatch.setattr(near, "COMPARED_AT_ONCE", at_once)
+        found.append({frozenset(r) for r in _by_rare_shingles(classes, held, 85).collect()})
+    assert found[0] == found[1] and want and want <= found[0] and len(found[0]) < 2 * len(want)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = odd_documents(spark)
     left = drop_near_duplicates(docs)
