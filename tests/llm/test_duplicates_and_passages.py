@@ -71,10 +71,13 @@ def test_texts_that_only_share_most_of_their_words_do_not_become_pairs(spark, mo
     """Many versions of one text, most too different to be linked: few pairs come out of their
     comparison, no link is missing, and cutting the comparison into squares changes nothing."""
     rng = random.Random(11)
-    sets = [{*rng.sample(range(200), 200 - (i % 4) * 6), *range(1000 + 40 * i, 1000 + 40 * i + (i % 4) * 6)} for i in range(120)]
+    changes = [11 if i % 6 else 6 for i in range(120)]
+    sets = [{*rng.sample(range(200), 200 - n), *range(1000 + 40 * i, 1000 + 40 * i + n)} for i, n in enumerate(changes)]
     held = spark.createDataFrame([(i, [*x]) for i, x in enumerate(sets)], "node long, shingles array<long>")
-    parities = [sum(1 << (v % 60) for v in range(60) if sum(s % 60 == v for s in x) % 2) for x in sets]
-    classes = spark.createDataFrame([(i, len(x), i // 3, p) for i, (x, p) in enumerate(zip(sets, parities))], "node long, n long, component long, bits long")
+    odd = [{v for v, n in Counter(s % 1008 for s in x).items() if n % 2} for x in sets]
+    parities = [[sum(1 << v % 63 for v in x if v // 63 == k) for k in range(16)] for x in odd]
+    classes = spark.createDataFrame([(i, len(x), i // 3, *p) for i, (x, p) in enumerate(zip(sets, parities))],
+                                    "node long, n long, component long, " + ", ".join(f"bits{k} long" for k in range(16)))
     want = {frozenset((i, j)) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if i // 3 != j // 3 and 100 * len(x & y) >= 85 * len(x | y)}
     found = []
     for at_once in (near.COMPARED_AT_ONCE, 300):
