@@ -31,10 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star until the edges are one star for each
     component. Every pass is a pair of aggregations and joins, checkpointed, so
-    no task holds a component.
+    no task holds a component. A pass reads its edges several times, so they are
+    written first: a costly query for them runs, and stands in a plan, only once.
     Returns (node, component); a node without edges has no row.
     """
-    edges = edges.where("a <> b").select("a", "b")
+    edges = edges.where("a <> b").select("a", "b").checkpoint()
     while True:
         edges = _small_star(_large_star(edges)).checkpoint()
         if _are_stars(edges):

@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = (_differing(parts[:_MINIMA_WORDS]) <= MOST_DIFFERING_BITS) & _near_enough(parts[_MINIMA_WORDS:], percent)
     side = lambda x: classes.select(F.col("node").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("n", *parts)))
     similar = lambda pairs: _confirmed(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b"), sets, percent)
-    links = similar(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
+    links = similar(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
 
     found = connected_components(links)
     placed = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))

@@ -121,3 +121,16 @@ def test_passages_equal_all_windows_counted(spark):
 def test_empty_tables(spark):
     assert near_duplicates(no_documents(spark)).count() == 0
     assert remove_repeated_passages(no_documents(spark)).count() == 0
+
+
+def test_edges_are_computed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    edges = spark.range(1, 50).selectExpr("id AS a", "id DIV 2 AS b").mapInArrow(counted, "a long, b long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
+    assert read.value == 49
