@@ -82,3 +82,11 @@ def test_a_saved_forest_predicts_the_same_and_well(points, tmp_path):
     assert rows == predicted(ForestModel.load(str(tmp_path / "forest")))
     assert all(r.prediction == (r.probability[1] > 0.5) and abs(sum(r.probability) - 1) < 1e-9 for r in rows)
     assert np.mean([r.prediction == r.label for r in rows]) > 0.9
+
+
+def test_few_trees_are_sent_at_once(spark, points, monkeypatch):
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: (sent.append(len(value)), broadcast(self, value))[1])
+    scored = Forest(numTrees=25, maxDepth=5).fit(points).transform(points)
+    assert sum(sent) == 25 and max(sent) <= 10
+    assert scored.where("prediction = label").count() > 0.8 * points.count()
